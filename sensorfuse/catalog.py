@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorfuse.operators import fusion
-from sensorfuse.session import prepare
+from sensorfuse.operators import analytics, fusion, quality
+from sensorfuse.session import prepare, work_dir
 from sensorfuse.sources import schemas
 from sensorfuse.sources.tables import read_table, typed_feed
 
@@ -40,3 +40,185 @@ def fused_5min(spark: SparkSession, root: str) -> DataFrame:
 def fuse_sites_width(spark: SparkSession, root: str, width_minutes: int = 15) -> DataFrame:
     """Hourly-style fusion at a width dividing a day, for all sites in one job."""
     return fusion.fuse_width(*feeds(spark, root), width_minutes)
+
+
+# ---- feed scans, validation and quality reports ------------------------------------------
+
+
+
+def raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    prepare(spark)
+    return {
+        "pm": read_table(spark, root, "pm_readings"),
+        "weather": read_table(spark, root, "weather_readings"),
+        "image": read_table(spark, root, "image_manifest"),
+    }
+
+
+def scan_pm_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Raw PM lines as typed rows with folder site and file position; bad time text fails."""
+    return quality.scan_feed(raw_feeds(spark, root)["pm"], "pm")
+
+
+def scan_weather_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Raw weather lines as typed rows with folder site and file position."""
+    return quality.scan_feed(raw_feeds(spark, root)["weather"], "weather")
+
+
+def scan_image_manifest_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Raw manifest lines as typed rows with folder site and file position."""
+    return quality.scan_feed(raw_feeds(spark, root)["image"], "image")
+
+
+def _validated(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Validate a feed, write the clean and quarantine tables, and return both read back."""
+    out = work_dir(spark, f"validate_{feed}")
+    quality.split_validated(quality.validate_rows(raw_feeds(spark, root)[feed], feed), f"{out}/clean", f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean")
+    return clean.unionByName(spark.read.schema(clean.schema).parquet(f"{out}/quarantine"))
+
+
+def validate_pm_rows(spark: SparkSession, root: str) -> DataFrame:
+    """PM rows split into accepted rows and a quarantine with each row's first failing reason."""
+    return _validated(spark, root, "pm")
+
+
+def validate_weather_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Weather rows split into accepted rows and a quarantine with reasons."""
+    return _validated(spark, root, "weather")
+
+
+def validate_manifest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows split into accepted rows and a quarantine with reasons."""
+    return _validated(spark, root, "image")
+
+
+def timestamp_form_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Time text forms per feed and site, to check parsing rules before fusion."""
+    return quality.timestamp_form_audit(raw_feeds(spark, root))
+
+
+def site_id_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose in-row site disagrees with their folder, per feed and written value."""
+    return quality.site_id_mismatch_report(raw_feeds(spark, root))
+
+
+def status_summary_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per feed, site, local day and normalised status."""
+    return quality.status_summary_daily(raw_feeds(spark, root))
+
+
+def pm_value_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and UTC day, PM rows with null, NaN, negative or saturated values."""
+    return quality.pm_value_anomalies(raw_feeds(spark, root)["pm"])
+
+
+def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids repeated within a site and feed, and whether the copies agree."""
+    f = raw_feeds(spark, root)
+    return quality.duplicate_event_ids({"pm": f["pm"], "weather": f["weather"]})
+
+
+def weather_double_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute marks with more than one weather reading, and their temperature spread."""
+    return quality.weather_double_reads(raw_feeds(spark, root)["weather"])
+
+
+def late_written_lines(spark: SparkSession, root: str) -> DataFrame:
+    """PM lines written after a line with a later reading time in the same file."""
+    return quality.late_written_lines(raw_feeds(spark, root)["pm"])
+
+
+def approx_distinct_events_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and UTC day, rows and an estimate of distinct PM event ids."""
+    return quality.approx_distinct_events_daily(raw_feeds(spark, root)["pm"])
+
+
+def filter_valid_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Opt-in clean PM view: good status only, typed and stamped with the folder site."""
+    return quality.filter_valid_readings(raw_feeds(spark, root)["pm"])
+
+
+def dedupe_retried_readings(spark: SparkSession, root: str) -> DataFrame:
+    """PM rows without the copies that retried uploads repeated."""
+    return quality.dedupe_retried_readings(raw_feeds(spark, root)["pm"], read_table(spark, root, "uploads"))
+
+
+# ---- reading statistics and analyses of the fused tables -----------------------------------
+
+
+def daily_site_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local day: mean, min, max and count of usable PM2.5 and PM10."""
+    return analytics.daily_site_summary(raw_feeds(spark, root)["pm"])
+
+
+def daily_pm25_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local day: exact nearest-rank median and 95th percentile of usable PM2.5."""
+    return analytics.daily_pm25_quantiles(raw_feeds(spark, root)["pm"])
+
+
+def daily_pm25_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local day: approximate 50th, 90th and 99th percentiles of usable PM2.5."""
+    return analytics.daily_pm25_quantiles_approx(raw_feeds(spark, root)["pm"])
+
+
+def diurnal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local hour of day: mean usable PM2.5 and PM10 over the whole period."""
+    return analytics.diurnal_profile(raw_feeds(spark, root)["pm"])
+
+
+def monthly_site_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Sites ranked within each UTC month by mean usable PM2.5, worst first."""
+    return analytics.monthly_site_ranking(raw_feeds(spark, root)["pm"])
+
+
+def site_month_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """UTC months per site holding PM rows: the months a fusion run writes."""
+    return analytics.site_month_inventory(raw_feeds(spark, root)["pm"])
+
+
+def weather_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly weather means per site for every hour with a weather reading."""
+    return analytics.weather_hourly(raw_feeds(spark, root)["weather"])
+
+
+def robust_hourly_pm25(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly PM2.5 mean per site after iterative three-sigma clipping."""
+    return analytics.robust_hourly_pm25(raw_feeds(spark, root)["pm"])
+
+
+def rolling_24h_pm25(spark: SparkSession, root: str) -> DataFrame:
+    """For each fused hour, the mean of hourly PM2.5 means over the 24 hours ending with it."""
+    return analytics.rolling_24h_pm25(fused_hourly(spark, root))
+
+
+def exceedance_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local day, fused hours whose PM2.5 mean is above the threshold."""
+    return analytics.exceedance_hours(fused_hourly(spark, root), analytics.DEFAULT_PM25_THRESHOLD)
+
+
+def exceedance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal runs of consecutive fused hours above the PM2.5 threshold."""
+    return analytics.exceedance_streaks(fused_hourly(spark, root), analytics.DEFAULT_PM25_THRESHOLD)
+
+
+def top_polluted_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local day, the three fused hours with the highest PM2.5 mean."""
+    return analytics.top_polluted_hours(fused_hourly(spark, root), 3)
+
+
+def pm_humidity_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, Pearson correlation of hourly PM2.5 and humidity means."""
+    return analytics.pm_humidity_correlation(fused_hourly(spark, root))
+
+
+def pm_weather_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, least-squares fit of hourly PM2.5 on humidity and temperature."""
+    return analytics.pm_weather_regression(fused_hourly(spark, root))
+
+
+def site_comparison_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per UTC hour with one PM2.5 mean column per site of the sites table."""
+    prepare(spark)
+    sites = sorted(r[0] for r in read_table(spark, root, "sites").select("site_id").distinct().collect())
+    return analytics.site_comparison_pivot(fused_hourly(spark, root), sites)

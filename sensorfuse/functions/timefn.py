@@ -29,14 +29,10 @@ def _trimmed(col: Column | str) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _as_offset_text(col: Column | str) -> Column:
+def _as_offset_text(trimmed: Column) -> Column:
     """Trimmed text with an explicit offset: 'z'/'Z' and no offset become +00:00."""
-    s = _trimmed(col)
-    return (
-        F.when(s.rlike(r"[Zz]$"), F.concat(F.regexp_replace(s, r"[Zz]$", ""), F.lit("+00:00")))
-        .when(s.rlike(OFFSET_RE), s)
-        .otherwise(F.concat(s, F.lit("+00:00")))
-    )
+    zulu = F.regexp_replace(trimmed, r"[Zz]$", "+00:00")
+    return F.when(zulu.rlike(r"[+-]\d{2}:\d{2}$"), zulu).otherwise(F.concat(zulu, F.lit("+00:00")))
 
 
 def is_iso_timestamp(col: Column | str) -> Column:
