@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorfuse.operators import analytics, fusion, quality
+from sensorfuse.operators import analytics, fusion, images, logs, quality, registry, series, uploads
 from sensorfuse.session import prepare, work_dir
 from sensorfuse.sources import schemas
 from sensorfuse.sources.tables import read_table, typed_feed
@@ -222,3 +222,145 @@ def site_comparison_pivot(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     sites = sorted(r[0] for r in read_table(spark, root, "sites").select("site_id").distinct().collect())
     return analytics.site_comparison_pivot(fused_hourly(spark, root), sites)
+
+
+# ---- fused-table variants, metadata, images, logs, uploads and series ---------------------
+
+
+def fused_hourly_valid(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly fused table built only from rows with good status in all three feeds."""
+    pm, wx, im = feeds(spark, root)
+    return fusion.fused_hourly(
+        fusion.good_rows(pm, "sensor_status"), fusion.good_rows(wx, "sensor_status"), fusion.good_rows(im, "capture_status")
+    )
+
+
+def fused_hourly_as_of(spark: SparkSession, root: str, instant: str = fusion.DEFAULT_AS_OF) -> DataFrame:
+    """The hourly fused table as it stood at ``instant``, from the uploads landed by then."""
+    pm, wx, im = feeds(spark, root)
+    up = read_table(spark, root, "uploads")
+    return fusion.fused_hourly(*(fusion.landed_by(f, up, instant) for f in (pm, wx, im)))
+
+
+def enrich_site(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly fused rows with their site's name, place, coordinates and environment."""
+    return registry.enrich_site(fused_hourly(spark, root), read_table(spark, root, "sites"))
+
+
+def enrich_device(spark: SparkSession, root: str) -> DataFrame:
+    """Each PM reading with the registry details of its site and device."""
+    return registry.enrich_device(raw_feeds(spark, root)["pm"], read_table(spark, root, "devices"))
+
+
+def clean_device_registry(spark: SparkSession, root: str) -> DataFrame:
+    """One clean registry row per site and device, status normalised."""
+    prepare(spark)
+    return registry.clean_device_registry(read_table(spark, root, "devices"))
+
+
+def cadence_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, site, device and UTC hour, the share of expected readings that arrived."""
+    f = raw_feeds(spark, root)
+    return registry.cadence_coverage(f["pm"], f["weather"], read_table(spark, root, "devices"))
+
+
+def resolve_image_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Each manifest row's stored path normalised under the image store root."""
+    return images.resolve_image_paths(raw_feeds(spark, root)["image"])
+
+
+def link_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows matched to stored files: existence, size and modification time."""
+    return images.link_image_files(raw_feeds(spark, root)["image"], read_table(spark, root, "image_files"))
+
+
+def orphan_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored image files that no manifest row refers to."""
+    return images.orphan_image_files(raw_feeds(spark, root)["image"], read_table(spark, root, "image_files"))
+
+
+def image_inventory_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local day: captures, good captures, captures with a file, empty files."""
+    return images.image_inventory_daily(raw_feeds(spark, root)["image"], read_table(spark, root, "image_files"))
+
+
+def flag_daytime(spark: SparkSession, root: str) -> DataFrame:
+    """Every manifest row with local time, date, hour and a daytime flag."""
+    return images.flag_daytime(raw_feeds(spark, root)["image"])
+
+
+def night_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Good captures taken outside local daytime, per site and local day."""
+    return images.night_captures(raw_feeds(spark, root)["image"])
+
+
+def daytime_image_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Daytime hours with PM data but no good image, per site and local day."""
+    f = raw_feeds(spark, root)
+    return images.daytime_image_gaps(f["pm"], f["image"])
+
+
+def parse_capture_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Capture log lines parsed into site, device, feed, UTC time, level, message and fields."""
+    prepare(spark)
+    return logs.parse_capture_logs(read_table(spark, root, "capture_logs")).drop("local_text")
+
+
+def log_level_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Capture log lines by site, feed, local day and level."""
+    prepare(spark)
+    return logs.log_level_summary(read_table(spark, root, "capture_logs"))
+
+
+def capture_service_restarts(spark: SparkSession, root: str) -> DataFrame:
+    """Per log and local day: service starts and failed reads."""
+    prepare(spark)
+    return logs.capture_service_restarts(read_table(spark, root, "capture_logs"))
+
+
+def reconcile_logs_with_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, feed and local day: successful reads logged against good raw rows."""
+    f = raw_feeds(spark, root)
+    return logs.reconcile_logs_with_readings(read_table(spark, root, "capture_logs"), f["pm"], f["weather"])
+
+
+def log_saved_images_unlisted(spark: SparkSession, root: str) -> DataFrame:
+    """Images the logs say were saved but no manifest row refers to."""
+    f = raw_feeds(spark, root)
+    return logs.log_saved_images_unlisted(read_table(spark, root, "capture_logs"), f["image"])
+
+
+def upload_touched_months(spark: SparkSession, root: str) -> DataFrame:
+    """For each upload, the site-months its readings touch."""
+    return uploads.upload_touched_months(raw_feeds(spark, root), read_table(spark, root, "uploads"))
+
+
+def upload_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: how late it landed after its PM readings, and the months it touches."""
+    return uploads.upload_lateness(raw_feeds(spark, root)["pm"], read_table(spark, root, "uploads"))
+
+
+def upload_file_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: declared file count against raw files present in the feeds."""
+    return uploads.upload_file_reconcile(raw_feeds(spark, root), read_table(spark, root, "uploads"))
+
+
+def device_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Activity sessions per PM device, split at silences longer than five minutes."""
+    return series.device_sessions(raw_feeds(spark, root)["pm"])
+
+
+def site_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Periods over fifteen minutes in which a site received no PM reading."""
+    return series.site_outages(raw_feeds(spark, root)["pm"])
+
+
+def fill_5min_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's complete five-minute PM series with short gaps interpolated."""
+    return series.fill_5min_gaps(fused_5min(spark, root))
+
+
+def pm_weather_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each PM reading with its site's latest weather reading within ten minutes before it."""
+    f = raw_feeds(spark, root)
+    return series.pm_weather_asof(f["pm"], f["weather"])

@@ -125,15 +125,15 @@ def fused_5min(pm: DataFrame, weather: DataFrame, images: DataFrame) -> DataFram
     return _number(out, "f5").select(*FIVE_MIN_COLUMNS)
 
 
-def _sql_feed(table: str) -> str:
-    return f"SELECT *, {q.site('source_path')} AS site, {q.ts('timestamp_utc')} AS t FROM {table}"
+def _sql_feed(table: str, where: str = "true") -> str:
+    return f"SELECT *, {q.site('source_path')} AS site, {q.ts('timestamp_utc')} AS t FROM {table} WHERE {where}"
 
 
-def _sql_hourly_body(width: int) -> str:
+def _sql_hourly_body(width: int, pm_where: str = "true", wx_where: str = "true", im_where: str = "true") -> str:
     ws = q.bucket("t", width)
     return f"""
-WITH pm AS ({_sql_feed('pm_readings')}), wx AS ({_sql_feed('weather_readings')}),
-im AS ({_sql_feed('image_manifest')}),
+WITH pm AS ({_sql_feed('pm_readings', pm_where)}), wx AS ({_sql_feed('weather_readings', wx_where)}),
+im AS ({_sql_feed('image_manifest', im_where)}),
 p AS (SELECT site, {ws} AS ws, {q.mean3('pm25_ug_m3')} AS pm25, {q.mean3('pm10_ug_m3')} AS pm10,
       count(event_id) AS pmc FROM pm WHERE t IS NOT NULL GROUP BY ALL),
 w AS (SELECT site, {ws} AS ws, {q.mean3('temperature_c')} AS tc, {q.mean3('humidity_pct')} AS hu,
@@ -153,9 +153,26 @@ def _sql_record_id(prefix: str) -> str:
     )
 
 
+def fused_hourly_sql(pm_where: str = "true", wx_where: str = "true", im_where: str = "true") -> str:
+    """The hourly fused table in DuckDB SQL, over feed rows meeting the given conditions."""
+    body = _sql_hourly_body(60, pm_where, wx_where, im_where)
+    return f"SELECT {_sql_record_id('fh')} AS record_id, * FROM ({body}) x"
+
+
 # Hourly fused table restated in DuckDB SQL.
-FUSED_HOURLY_SQL = f"""
-SELECT {_sql_record_id('fh')} AS record_id, * FROM ({_sql_hourly_body(60)}) x"""
+FUSED_HOURLY_SQL = fused_hourly_sql()
+
+# Hourly fused table over rows with a good status in every feed.
+FUSED_HOURLY_VALID_SQL = fused_hourly_sql(
+    q.good("sensor_status"), q.good("sensor_status"), q.good("capture_status")
+)
+
+# Instant at which the as-of view of the hourly table is taken by default.
+DEFAULT_AS_OF = "2026-06-01 00:00:00"
+
+_LANDED = f"upload_id IN (SELECT upload_id FROM uploads WHERE landed_at <= TIMESTAMP '{DEFAULT_AS_OF}')"
+# Hourly fused table from the uploads that had landed by the default instant.
+FUSED_HOURLY_AS_OF_SQL = fused_hourly_sql(_LANDED, _LANDED, _LANDED)
 
 # Fusion at a 15-minute width (the default of the width-parameterised job).
 FUSE_SITES_WIDTH_SQL = f"SELECT * FROM ({_sql_hourly_body(15)}) x"
@@ -180,3 +197,15 @@ j AS (SELECT p.site AS site_id, p.ws AS window_start_utc, p.ws + INTERVAL 5 MINU
   i.site IS NOT NULL AS image_available
   FROM p LEFT JOIN w USING (site, ws) LEFT JOIN i USING (site, ws))
 SELECT {_sql_record_id('f5')} AS record_id, * FROM j"""
+
+
+def landed_by(feed: DataFrame, uploads: DataFrame, instant: str) -> DataFrame:
+    """Rows of a feed whose upload had landed at or before ``instant`` (UTC)."""
+    landed = uploads.where(F.col("landed_at") <= F.lit(instant).cast("timestamp")).select("upload_id")
+    return feed.join(landed, "upload_id", "left_semi")
+
+
+def good_rows(feed: DataFrame, status_col: str) -> DataFrame:
+    from sensorfuse.functions.text import is_good_status
+
+    return feed.where(is_good_status(status_col))
