@@ -11,8 +11,10 @@ folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorfuse.operators import analytics, fusion, images, logs, quality, registry, series, uploads
+from sensorfuse.plans import landing, refresh
 from sensorfuse.session import prepare, work_dir
 from sensorfuse.sources import schemas
 from sensorfuse.sources.tables import read_table, typed_feed
@@ -364,3 +366,48 @@ def pm_weather_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each PM reading with its site's latest weather reading within ten minutes before it."""
     f = raw_feeds(spark, root)
     return series.pm_weather_asof(f["pm"], f["weather"])
+
+
+# ---- writing jobs: sinks, refreshes, landing and incremental upkeep -----------------------
+
+# Month rebuilt by the month refresh unless one is given.
+DEFAULT_REFRESH_MONTH = "2026-05"
+
+
+def fuse_all(spark: SparkSession, root: str) -> DataFrame:
+    """Write both fused grains as CSV and Parquet by site and month; rows written per partition."""
+    out = work_dir(spark, "fused")
+    return refresh.fuse_all(spark, *feeds(spark, root), out)
+
+
+def refresh_month(spark: SparkSession, root: str, month: str = DEFAULT_REFRESH_MONTH) -> DataFrame:
+    """Rebuild both grains for one UTC month and replace only that month's partitions."""
+    out = work_dir(spark, "fused")
+    return refresh.refresh_month(*feeds(spark, root), month, out)
+
+
+def refresh_site(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:
+    """Rebuild both grains for one site (by default the first in the sites table)."""
+    prepare(spark)
+    if site is None:
+        site = read_table(spark, root, "sites").agg(F.min("site_id")).first()[0]
+    out = work_dir(spark, "fused")
+    return refresh.refresh_site(*feeds(spark, root), site, out)
+
+
+def land_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Land every upload's raw rows once, in landing order; rows landed per upload and feed."""
+    return landing.land_uploads(spark, raw_feeds(spark, root), read_table(spark, root, "uploads"), work_dir(spark, "landing"))
+
+
+def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Land uploads one by one, rebuilding only touched hourly site-months; the final table."""
+    return landing.refresh_incremental(
+        spark, raw_feeds(spark, root), read_table(spark, root, "uploads"), work_dir(spark, "incremental")
+    )
+
+
+def upload_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """For each upload, the fused hours whose values it changed, before and after."""
+    f = raw_feeds(spark, root)
+    return uploads.upload_change_log(f["pm"], f["weather"], f["image"], read_table(spark, root, "uploads"))
