@@ -29,13 +29,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data: ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a private folder is made
-    and registered as the checkpoint directory, so later calls agree.
+    When the session names none, a single-machine run (``local`` master) gets a
+    private folder, registered as the checkpoint directory so later calls agree.
+    On a cluster a machine-local folder would vanish with its executor, so the
+    setting is required there.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder on the shared file system")
         root = tempfile.mkdtemp(prefix="sensorfuse-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
