@@ -26,16 +26,33 @@ def _timed(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def device_sessions(pm: DataFrame, gap_sec: int = 300) -> DataFrame:
-    """Split each device's readings into sessions separated by silences longer than ``gap_sec``."""
-    rows = _timed(pm, "device_id")
-    w = Window.partitionBy("site_id", "device_id").orderBy("ts")
+    """Split each device's readings into sessions separated by silences longer than ``gap_sec``.
+
+    Readings are ordered per (site, device, UTC day) only, and each day is cut into
+    pieces at its silences, counting the day's first reading as a cut. The pieces
+    (a few per device-day) are aggregated before the second ordered pass, which
+    joins a piece to the one before it unless the silence between them exceeds the
+    gap. A device holding a large share of all rows is thus split by day.
+    """
+    keys = ["site_id", "device_id"]
+    rows = _timed(pm, "device_id").withColumn("day", F.to_date("ts"))
+    w = Window.partitionBy(*keys, "day").orderBy("ts")
     prev = F.lag("ts").over(w)
-    starts = F.when(prev.isNull() | ((F.unix_micros("ts") - F.unix_micros(prev)) > gap_sec * US), 1).otherwise(0)
-    flagged = rows.withColumn("start", starts).withColumn(
-        "session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    cut = F.when(prev.isNull() | ((F.unix_micros("ts") - F.unix_micros(prev)) > gap_sec * US), 1).otherwise(0)
+    pieces = (
+        rows.withColumn("cut", cut)
+        .withColumn("piece", F.sum("cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "day", "piece")
+        .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"))
+    )
+    pw = Window.partitionBy(*keys).orderBy("lo")
+    before = F.lag("hi").over(pw)
+    start = F.when(before.isNull() | ((F.unix_micros("lo") - F.unix_micros(before)) > gap_sec * US), 1).otherwise(0)
+    sessions = pieces.withColumn("start", start).withColumn(
+        "session", F.sum("start").over(pw.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return flagged.groupBy("site_id", "device_id", "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("rows")
+    return sessions.groupBy(*keys, "session").agg(
+        F.min("lo").alias("session_start"), F.max("hi").alias("session_end"), F.sum("n").alias("rows")
     ).drop("session")
 
 
