@@ -24,15 +24,29 @@ DAYTIME_END_HOUR = 18
 MICROS_PER_MINUTE = 60_000_000
 
 
+# Blank characters trimmed from both ends of time text (those of the regex class \s).
+BLANKS = " \t\n\x0b\f\r"
+
+
 def _trimmed(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(BLANKS))
 
 
 def _as_offset_text(trimmed: Column) -> Column:
-    """Trimmed text with an explicit offset: 'z'/'Z' and no offset become +00:00."""
-    zulu = F.regexp_replace(trimmed, r"[Zz]$", "+00:00")
-    return F.when(zulu.rlike(r"[+-]\d{2}:\d{2}$"), zulu).otherwise(F.concat(zulu, F.lit("+00:00")))
+    """Trimmed ISO text with an explicit offset: 'z'/'Z' and no offset become +00:00.
+
+    Only meant for text that already matched ``ISO_TIMESTAMP_RE``: there an offset
+    is present exactly when the sixth character from the end is a sign, so plain
+    character tests replace regular expressions on this hot path.
+    """
+    last = F.substring(trimmed, -1, 1)
+    zulu = F.concat(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1), F.lit("+00:00"))
+    return (
+        F.when(last.isin("Z", "z"), zulu)
+        .when(F.substring(trimmed, -6, 1).isin("+", "-"), trimmed)
+        .otherwise(F.concat(trimmed, F.lit("+00:00")))
+    )
 
 
 def is_iso_timestamp(col: Column | str) -> Column:

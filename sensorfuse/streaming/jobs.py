@@ -124,7 +124,8 @@ DEDUPE_COLUMNS = ["source_path", "line_no", "upload_id", "site_id", "event_id",
 def dedupe_batch(spark: SparkSession, seen_path: str):
     """Per-batch de-duplication against every key emitted by earlier batches.
 
-    Within a batch the smallest (upload_id, line_no) copy of a key wins; rows whose
+    Within a batch the copy from the earliest landed upload wins (ties by upload id,
+    then line; an unknown landing time sorts last); rows whose
     (site, event id) an earlier batch already emitted are dropped; rows without an
     event id always pass. Keys are compared only with batches before this one, so a
     replayed batch gives the same answer.
@@ -133,7 +134,8 @@ def dedupe_batch(spark: SparkSession, seen_path: str):
         rows = batch.where(F.col("feed") == "pm").withColumn("site_id", folder_site("source_path"))
         keyed = rows.where(F.col("event_id").isNotNull())
         first = keyed.groupBy("site_id", "event_id").agg(
-            F.min(F.struct("upload_id", "line_no", "source_path", *[F.col(c).alias("v_" + c) for c in DEDUPE_COLUMNS])).alias("k")
+            F.min(F.struct(F.col("landed_at").isNull().alias("unknown"), "landed_at", "upload_id", "line_no", "source_path",
+                           *[F.col(c).alias("v_" + c) for c in DEDUPE_COLUMNS])).alias("k")
         ).select(*[F.col("k.v_" + c).alias(c) for c in DEDUPE_COLUMNS])
         try:
             seen = spark.read.parquet(f"{seen_path}/keys").where(F.col("batch_id") < batch_id).select("site_id", "event_id")
