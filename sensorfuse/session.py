@@ -8,7 +8,6 @@ streaming checkpoints.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,9 +47,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
-    root = shared_root(spark)
-    path = f"{root.rstrip('/')}/sensorfuse/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """An unused path for one run of ``job`` under the shared root; Spark's writers create it."""
+    return f"{shared_root(spark).rstrip('/')}/sensorfuse/{job}/{uuid.uuid4().hex}"
