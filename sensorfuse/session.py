@@ -8,9 +8,12 @@ streaming checkpoints.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -49,3 +52,20 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """An unused path for one run of ``job`` under the shared root; Spark's writers create it."""
     return f"{shared_root(spark).rstrip('/')}/sensorfuse/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, also where it is not installed."""
+    context = spark.sparkContext
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = os.path.basename(package)
+    if not any(file.endswith(f"/{name}.zip") for file in context.listFiles):
+        # Spark deletes this folder when it stops
+        base = os.path.join(SparkFiles.getRootDirectory(), "package", name)
+        context.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(package), name))
