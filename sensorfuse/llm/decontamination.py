@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorfuse.llm.tables import small_batches
+from sensorfuse.llm.tables import python_workers
 
 WINDOW = 13
 # A document is contaminated when at least one word in this many is hit.
@@ -106,7 +106,7 @@ def benchmark_hits(text: Column | str, benchmark: DataFrame, window: int = WINDO
     The benchmark goes to every task, so its size is checked first.
     """
     spark = benchmark.sparkSession
-    small_batches(spark)
+    python_workers(spark)
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > MOST_BENCHMARK_CHARS:
         raise ValueError(f"benchmark of {size} characters; scan it in parts of at most {MOST_BENCHMARK_CHARS}")

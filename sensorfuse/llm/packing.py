@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sensorfuse.llm.tables import materialise, small_batches
+from sensorfuse.llm.tables import materialise, python_workers
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
@@ -45,11 +45,11 @@ class WordIds(dict):
     WORDS_KEPT = 1_000_000
     LONGEST_KEPT = 64
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         super().__init__({b"": b""})
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = Tokenizer.from_str(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in (b",", b".") and word[:-1].isalnum():
@@ -68,25 +68,28 @@ class WordIds(dict):
 _WORD_IDS: dict[str, WordIds] = {}
 
 
-def word_ids(tokenizer_file: str) -> WordIds:
-    """One encoder per worker process, so that later tasks reuse its words."""
-    if tokenizer_file not in _WORD_IDS:
-        _WORD_IDS[tokenizer_file] = WordIds(tokenizer_file)
-    return _WORD_IDS[tokenizer_file]
+def word_ids(tokenizer: str) -> WordIds:
+    """One encoder per worker process and tokenizer (as JSON), so that later tasks reuse its words."""
+    if tokenizer not in _WORD_IDS:
+        _WORD_IDS[tokenizer] = WordIds(tokenizer)
+    return _WORD_IDS[tokenizer]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH,
                  end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
     """Each document's token ids in pieces of at most ``sequence_length``.
 
-    ``ids`` (little-endian 32-bit ids) is added unless ``with_ids`` is off.
+    ``ids`` (little-endian 32-bit ids) is added unless ``with_ids`` is off. The tokenizer's
+    file is read here and sent along, so workers need no copy of it.
     """
-    small_batches(docs.sparkSession)
+    python_workers(docs.sparkSession)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = file.read()
     end = np.array([end_id], dtype="<u4").tobytes()
     step = 4 * sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_ids(tokenizer_file)
+        encoder = word_ids(tokenizer)
         for batch in batches:
             rows = []
             texts = batch.column(1).cast(pa.binary()).to_pylist()

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.llm.components import component_roots
-from sensorfuse.llm.tables import materialise, small_batches
+from sensorfuse.llm.tables import materialise, python_workers
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -143,7 +143,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hexadecimal) and ``component_id``, the group's smallest document id."""
-    small_batches(docs.sparkSession)
+    python_workers(docs.sparkSession)
     own = materialise(docs.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
     distinct = materialise(own.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprints")
     roots = component_roots(near_links(distinct.select("fp"), max_distance))

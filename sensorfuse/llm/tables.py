@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorfuse.session import work_dir
+from sensorfuse.session import ship_package, work_dir
 
 # Rows handed to Python at once: whole texts can be long, so a batch stays small.
 ARROW_ROWS = 500
@@ -14,8 +14,9 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Keep the batches that Python workers hold in memory to ``ARROW_ROWS`` rows."""
+def python_workers(spark: SparkSession) -> None:
+    """Ready the session for Python functions: they find this package and get ``ARROW_ROWS`` rows at once."""
+    ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from sensorfuse.llm.tables import materialise
 
+CATEGORIES = ["quality", "toxic"]
+REJECTED_FROM = 0.5
 MOST_TRAINING_ROWS = 8_000
 FOLDS = 3
 COLUMNS = 1 << 17
@@ -36,14 +38,15 @@ MAX_ITERATIONS = 30
 PENALTY, ABSOLUTE_SHARE = 0.002, 0.9
 
 
+def _stems(words: Column, letters: int) -> Column:
+    longer = F.filter(words, lambda w: F.length(w) > letters)
+    return F.transform(longer, lambda w: F.concat(F.lit("^"), F.left(w, F.lit(letters))))
+
+
 def terms(text: Column | str) -> Column:
     """The distinct words of a text, and the first letters of its longer ones marked with '^'."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
-    stems = [
-        F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.lit("^"), F.left(w, F.lit(n))))
-        for n in STEM_LETTERS
-    ]
-    return F.array_distinct(F.concat(words, *stems))
+    return F.array_distinct(F.concat(words, *(_stems(words, n) for n in STEM_LETTERS)))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -115,3 +118,14 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     for table in {rows, seen}:
         table.unpersist()
     return CategoryChain(models)
+
+
+def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``row``, the probability of each category in ``CATEGORIES``, and ``toxic``, the verdict."""
+    scored = fit_chain(docs, labels, CATEGORIES).score(docs)
+    return scored.withColumn("toxic", F.col("p_toxic") >= REJECTED_FROM)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that are not toxic."""
+    return classify(docs, labels).where("not toxic").select("row.*")
