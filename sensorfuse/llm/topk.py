@@ -28,7 +28,7 @@ from sensorfuse.llm.tables import materialise, python_workers
 PIVOTS = 32
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
-# Candidates evaluated at once.
+# Candidates evaluated first; each later step takes twice as many.
 STEP = 512
 
 RESULT_SCHEMA = "query_id long, vec_id long, score long"
@@ -79,14 +79,16 @@ def best_by_bound(query: np.ndarray, candidates: np.ndarray, bounds: np.ndarray,
     Candidates with a bound of minus infinity take no part.
     """
     order = np.argsort(-bounds)[: np.isfinite(bounds).sum()]
-    best_ids, best = ids[:0], bounds[:0]
-    for at in range(0, len(order), STEP):
-        if len(best) == k and bounds[order[at]] < best[-1]:
-            break
-        now = order[at : at + STEP]
-        best_ids, best = np.append(best_ids, ids[now]), np.append(best, candidates[now] @ query)
+    best_ids, best, at, step = ids[:0], bounds[:0], 0, STEP
+    while at < len(order) and (len(best) < k or bounds[order[at]] >= best[-1]):
+        now = order[at : at + step]
+        scores = candidates[now] @ query
+        if len(best) == k:
+            now, scores = now[scores >= best[-1]], scores[scores >= best[-1]]
+        best_ids, best = np.append(best_ids, ids[now]), np.append(best, scores)
         kept = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[kept], best[kept]
+        at, step = at + step, 2 * step
     return best_ids, best
 
 
@@ -94,14 +96,18 @@ def best_in_blocks(queries: pa.Table, candidates: pa.Table, width: int, k: int)
     """Each query's best of one block of candidates."""
     found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
     if len(queries) and len(candidates):
-        ids, vectors = candidates["vec_id"].to_numpy(), matrix(candidates["vector"], width)
-        far = matrix(candidates["to_pivots"], len(candidates["to_pivots"][0])).T.copy()
-        norms = (vectors**2).sum(1)
-        asked, near = matrix(queries["vector"], width), matrix(queries["to_pivots"], len(far))
-        for own, query, to_pivots in zip(queries["vec_id"].to_numpy(), asked, near, strict=True):
-            least = np.abs(far - to_pivots[:, None]).max(0)
-            bounds = (query @ query + norms - least**2) / 2
-            bounds += 1e-9 * (query @ query + norms) + 1e-6  # rounding must not rule out a tie
+        ids, vectors, asked = candidates["vec_id"].to_numpy(), matrix(candidates["vector"], width), matrix(queries["vector"], width)
+        norms, own_norms = (vectors**2).sum(1), (asked**2).sum(1)
+        if max(norms.max(), own_norms.max()) < 1 << 24:  # single precision is exact up to there, and faster
+            vectors, asked = vectors.astype(np.float32), asked.astype(np.float32)
+        pivots = len(candidates["to_pivots"][0])
+        far = matrix(candidates["to_pivots"], pivots).astype(np.float32).T.copy()
+        near = matrix(queries["to_pivots"], pivots).astype(np.float32)
+        gap = np.empty_like(far)
+        for own, query, norm, to_pivots in zip(queries["vec_id"].to_numpy(), asked, own_norms, near, strict=True):
+            np.abs(np.subtract(far, to_pivots[:, None], out=gap), out=gap)
+            # a little more than the bound, so that rounding rules out no tie
+            bounds = ((norm + norms) * (1 + 1e-5) - gap.max(0) ** 2) / 2
             bounds[ids == own] = -np.inf
             best_ids, best = best_by_bound(query, vectors, bounds, ids, k)
             found.append((np.full(len(best), own), best_ids, best))
