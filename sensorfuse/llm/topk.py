@@ -28,8 +28,8 @@ from sensorfuse.llm.tables import materialise, python_workers
 PIVOTS = 32
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
-# Candidates evaluated first; each later step takes twice as many.
-STEP = 512
+# Candidates evaluated first, and by how much each later step is larger.
+STEP, GROWTH = 512, 8
 
 RESULT_SCHEMA = "query_id long, vec_id long, score long"
 
@@ -78,17 +78,21 @@ def best_by_bound(query: np.ndarray, candidates: np.ndarray, bounds: np.ndarray,
 
     Candidates with a bound of minus infinity take no part.
     """
-    order = np.argsort(-bounds)[: np.isfinite(bounds).sum()]
-    best_ids, best, at, step = ids[:0], bounds[:0], 0, STEP
-    while at < len(order) and (len(best) < k or bounds[order[at]] >= best[-1]):
-        now = order[at : at + step]
-        scores = candidates[now] @ query
+    left, step = np.flatnonzero(bounds > -np.inf), STEP
+    best_ids, best = ids[:0], bounds[:0]
+    while len(left):
+        order = np.argpartition(-bounds[left], step) if len(left) > step else np.arange(len(left))
+        now, left = left[order[:step]], left[order[step:]]
+        # picking many rows costs more than reading them all
+        scores = (candidates @ query)[now] if GROWTH * len(now) > len(candidates) else candidates[now] @ query
         if len(best) == k:
             now, scores = now[scores >= best[-1]], scores[scores >= best[-1]]
         best_ids, best = np.append(best_ids, ids[now]), np.append(best, scores)
         kept = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[kept], best[kept]
-        at, step = at + step, 2 * step
+        if len(best) == k:
+            left = left[bounds[left] >= best[-1]]
+        step *= GROWTH
     return best_ids, best
 
 
