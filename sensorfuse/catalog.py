@@ -369,41 +369,43 @@ def pm_weather_asof(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- writing jobs: sinks, refreshes, landing and incremental upkeep -----------------------
+# ``out`` is the folder to write to; by default a new one under ``spark.checkpoint.dir``.
+# Give the same folder again to refresh its tables, or to resume where a run stopped.
 
 # Month rebuilt by the month refresh unless one is given.
 DEFAULT_REFRESH_MONTH = "2026-05"
 
 
-def fuse_all(spark: SparkSession, root: str) -> DataFrame:
+def fuse_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write both fused grains as CSV and Parquet by site and month; rows written per partition."""
-    out = work_dir(spark, "fused")
+    out = out or work_dir(spark, "fused")
     return refresh.fuse_all(spark, *feeds(spark, root), out)
 
 
-def refresh_month(spark: SparkSession, root: str, month: str = DEFAULT_REFRESH_MONTH) -> DataFrame:
+def refresh_month(spark: SparkSession, root: str, month: str = DEFAULT_REFRESH_MONTH, out: str | None = None) -> DataFrame:
     """Rebuild both grains for one UTC month and replace only that month's partitions."""
-    out = work_dir(spark, "fused")
+    out = out or work_dir(spark, "fused")
     return refresh.refresh_month(*feeds(spark, root), month, out)
 
 
-def refresh_site(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:
+def refresh_site(spark: SparkSession, root: str, site: str | None = None, out: str | None = None) -> DataFrame:
     """Rebuild both grains for one site (by default the first in the sites table)."""
     prepare(spark)
     if site is None:
         site = read_table(spark, root, "sites").agg(F.min("site_id")).first()[0]
-    out = work_dir(spark, "fused")
+    out = out or work_dir(spark, "fused")
     return refresh.refresh_site(*feeds(spark, root), site, out)
 
 
-def land_uploads(spark: SparkSession, root: str) -> DataFrame:
+def land_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land every upload's raw rows once, in landing order; rows landed per upload and feed."""
-    return landing.land_uploads(spark, raw_feeds(spark, root), read_table(spark, root, "uploads"), work_dir(spark, "landing"))
+    return landing.land_uploads(spark, raw_feeds(spark, root), read_table(spark, root, "uploads"), out or work_dir(spark, "landing"))
 
 
-def refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
+def refresh_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land uploads one by one, rebuilding only touched hourly site-months; the final table."""
     return landing.refresh_incremental(
-        spark, raw_feeds(spark, root), read_table(spark, root, "uploads"), work_dir(spark, "incremental")
+        spark, raw_feeds(spark, root), read_table(spark, root, "uploads"), out or work_dir(spark, "incremental")
     )
 
 

@@ -51,8 +51,8 @@ def bucket(ts_expr: str, minutes: int) -> str:
     return f"time_bucket(INTERVAL '{minutes} minutes', {ts_expr}, TIMESTAMP '2000-01-01 00:00:00')"
 
 
-def finite(x: str) -> str:
-    return f"(NOT isnan({x}) AND abs({x}) < 1e12)"
+def usable(x: str) -> str:
+    return f"(NOT isnan({x}))"
 
 
 def half_even_ratio(total: str, count: str, decimals: int = 3) -> str:
@@ -67,9 +67,9 @@ def half_even_ratio(total: str, count: str, decimals: int = 3) -> str:
 
 
 def micros(x: str) -> str:
-    return f"(CASE WHEN {finite(x)} THEN CAST(round({x} * 1000000) AS HUGEINT) END)"
+    return f"(CASE WHEN {usable(x)} THEN CAST(round({x} * 1000000) AS HUGEINT) END)"
 
 
 def mean3(x: str) -> str:
-    """Aggregate: exact mean of finite values rounded half to even to 3 decimals."""
+    """Aggregate: exact mean of usable values rounded half to even to 3 decimals."""
     return half_even_ratio(f"sum({micros(x)})", f"count({micros(x)})")

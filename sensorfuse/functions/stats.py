@@ -4,7 +4,7 @@ Floating-point sums depend on the order rows arrive in, and readings with two
 decimals often put a mean exactly on a rounding tie. Means are therefore summed as
 whole micro-units in 64-bit integers (cheap, partial-aggregation friendly), divided
 as decimals, and rounded half to even, so a result never depends on partitioning.
-Null, NaN and infinite values are skipped.
+Null and NaN values are skipped; values too large for 64 bits fail the job.
 """
 
 from __future__ import annotations
@@ -12,22 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LIMIT = 1e12
-
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def finite(col: Column | str) -> Column:
-    """The value when it is a finite number below 1e12 in size, else null (NaN sorts above all)."""
-    c = _c(col)
-    return F.when(F.abs(c) < F.lit(_LIMIT), c)
+def usable(col: Column | str) -> Column:
+    """The value, or null when it is not a number."""
+    return nan_to_null(col)
 
 
 def micros(col: Column | str) -> Column:
-    """A finite value as a whole number of millionths (values keep 6 decimals)."""
-    return F.round(finite(col) * F.lit(1_000_000)).cast("long")
+    """A usable value as a whole number of millionths (values keep 6 decimals)."""
+    return F.round(usable(col) * F.lit(1_000_000)).cast("long")
 
 
 def nan_to_null(col: Column | str) -> Column:
@@ -43,12 +40,12 @@ def rounded_ratio(total_micros: Column, count: Column, decimals: int = 3) -> Col
 
 
 def mean3(col: Column | str) -> Column:
-    """Aggregate: exact mean of finite values, rounded half to even to 3 decimals."""
+    """Aggregate: exact mean of usable values, rounded half to even to 3 decimals."""
     m = micros(col)
     return rounded_ratio(F.sum(m), F.count(m))
 
 
 def round3(col: Column | str) -> Column:
     """Round a double half to even to 3 decimals (exactly, through decimals)."""
-    c = finite(col)
+    c = usable(col)
     return F.bround(c.cast("decimal(30,9)"), 3).cast("double")

@@ -8,6 +8,8 @@ Analyses of the fused table work on aggregated hours (at most 24 per site and da
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,7 +113,7 @@ def weather_hourly(weather: DataFrame) -> DataFrame:
     )
 
 
-def robust_hourly_pm25(pm: DataFrame, k: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def robust_hourly_pm25(pm: DataFrame, k: float = 3.0) -> DataFrame:
     """Hourly PM2.5 mean after repeated k-sigma clipping, to convergence.
 
     Each hour's usable values are first reduced to (value, count) pairs. Every round
@@ -130,7 +132,7 @@ def robust_hourly_pm25(pm: DataFrame, k: float = 3.0, max_rounds: int = 100) ->
     )
     dec = "decimal(38,0)"
     k2 = F.lit(int(round(k * k * 1_000_000))).cast(dec)
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         kept = state.where("kept")
         stats = kept.groupBy(*keys).agg(
             F.sum(F.col("c")).cast(dec).alias("N"),
@@ -207,10 +209,11 @@ def pm_humidity_correlation(hourly: DataFrame) -> DataFrame:
     both = x.isNotNull() & y.isNotNull()
     px, py = F.when(both, x), F.when(both, y)
     g = hourly.groupBy("site_id").agg(
-        F.count(px).alias("n"), F.corr(px, py).alias("r0"), F.var_pop(px).alias("vx"), F.var_pop(py).alias("vy")
+        F.count(px).alias("n"), F.covar_pop(px, py).alias("cxy"), F.var_pop(px).alias("vx"), F.var_pop(py).alias("vy")
     )
-    ok = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return g.select("site_id", "n", F.when(ok, F.col("r0")).alias("r"))
+    # without variance on either side there is no correlation
+    r = F.try_divide(F.col("cxy"), F.sqrt("vx") * F.sqrt("vy"))
+    return g.select("site_id", "n", F.when(F.col("n") >= 3, r).alias("r"))
 
 
 def pm_weather_regression(hourly: DataFrame, min_samples: int = 10) -> DataFrame:

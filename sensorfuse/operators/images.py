@@ -25,7 +25,11 @@ def resolve_image_paths(manifest: DataFrame, root: str = DEFAULT_IMAGE_ROOT) ->
 def link_image_files(manifest: DataFrame, files: DataFrame, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
     listed = files.select(F.col("path").alias("resolved_path"), F.col("length").alias("length_bytes"),
                           F.col("modification_time").alias("modified_at"), F.lit(True).alias("found"))
-    return resolve_image_paths(manifest, root).join(listed, "resolved_path", "left").select(
+    resolved = resolve_image_paths(manifest, root)
+    # rows without a path match nothing, and would all meet in one task of the join
+    pathless = resolved.where("resolved_path is null")
+    linked = resolved.where("resolved_path is not null").join(listed, "resolved_path", "left")
+    return linked.unionByName(pathless, allowMissingColumns=True).select(
         "source_path", "line_no", "image_id", "resolved_path", F.coalesce("found", F.lit(False)).alias("file_exists"),
         "length_bytes", "modified_at",
     )

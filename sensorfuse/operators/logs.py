@@ -22,10 +22,12 @@ def parse_capture_logs(logs: DataFrame, offset_minutes: int = DEFAULT_LOCAL_OFFS
     """One row per well-formed line: site, device, feed, UTC time, level, message, key=value fields."""
     line = F.regexp_replace("line", r"\s+$", "")
     parsed = logs.select("log_path", "line_no", line.alias("l")).where(F.col("l").rlike(LINE_RE))
+    local = F.try_to_timestamp(F.regexp_extract("l", LINE_RE, 1), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # a line with an impossible date is no log line
+    parsed = parsed.where(local.isNotNull())
     parts = F.split("log_path", "/")
     file_name = F.element_at(parts, -1)
     after_logs = F.element_at(parts, F.array_position(parts, "logs").cast("int") + 1)
-    local = F.try_to_timestamp(F.regexp_extract("l", LINE_RE, 1), F.lit("yyyy-MM-dd HH:mm:ss"))
     message = F.trim(F.regexp_extract("l", LINE_RE, 3))
     tokens = F.filter(F.split(message, r"\s+"), lambda t: t.rlike(TOKEN_RE))
     keys = F.transform(tokens, lambda t: F.substring_index(t, "=", 1))

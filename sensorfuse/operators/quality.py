@@ -54,7 +54,7 @@ def validate_rows(raw: DataFrame, feed: str) -> DataFrame:
     """
     base = raw.withColumn("folder", folder_site("source_path")).withColumn("ts", parse_utc("timestamp_utc"))
     in_site = F.lower(strip_ws("site_id"))
-    mismatch = in_site.isNotNull() & (in_site != F.col("folder"))
+    mismatch = in_site.isNotNull() & (in_site != F.lower("folder"))
     ts = F.col("ts")
     if feed == "image":
         checks = [
@@ -116,7 +116,7 @@ def site_id_mismatch_report(feeds: dict[str, DataFrame]) -> DataFrame:
     rows = reduce(DataFrame.unionByName, parts)
     written = F.lower(strip_ws("written_site_id"))
     return (
-        rows.where(written.isNull() | (written != F.col("site_id")))
+        rows.where(written.isNull() | (written != F.lower("site_id")))
         .groupBy("feed", F.col("site_id").alias("folder_site"), "written_site_id")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )

@@ -1,8 +1,7 @@
 """Site and device metadata: registry clean-up, enrichment and sampling coverage.
 
-Registries and site tables are small dimensions that grow slowly. They are joined
-with a broadcast only after their row count is checked against a bound; above the
-bound the join falls back to a shuffle join.
+Registries and site tables are small dimensions that grow slowly. Spark broadcasts them
+when their size in bytes allows it.
 """
 
 from __future__ import annotations
@@ -14,18 +13,10 @@ from sensorfuse.functions import sqltext as q
 from sensorfuse.functions.text import folder_site, normalise_status
 from sensorfuse.functions.timefn import parse_utc, window_start
 
-# Largest dimension (in rows) that is shipped to every executor instead of shuffled.
-BROADCAST_ROW_LIMIT = 200_000
-
 REGISTRY_COLUMNS = ["site_id", "device_id", "device_type", "model_name", "manufacturer", "communication_interface",
                     "sampling_interval_sec", "status", "notes"]
 
 
-def checked_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``row_limit`` rows; else leave it to a shuffle join."""
-    return F.broadcast(dim) if dim.limit(row_limit + 1).count() <= row_limit else dim
-
-
 def clean_device_registry(devices: DataFrame) -> DataFrame:
     """One row per site and device; identical repeats collapse, conflicting rows fail the job."""
     cols = ["device_type", "model_name", "manufacturer", "communication_interface", "sampling_interval_sec",
@@ -50,7 +41,7 @@ def enrich_device(pm: DataFrame, devices: DataFrame) -> DataFrame:
         "site_id", "device_id", "device_type", "model_name", "manufacturer", "sampling_interval_sec", "status"
     )
     rows = pm.select("source_path", "line_no", folder_site("source_path").alias("site_id"), "device_id")
-    return rows.join(checked_broadcast(reg), ["site_id", "device_id"], "left").select(
+    return rows.join(reg, ["site_id", "device_id"], "left").select(
         "source_path", "line_no", "site_id", "device_id", "device_type", "model_name", "manufacturer",
         "sampling_interval_sec", "status",
     )
@@ -59,7 +50,7 @@ def enrich_device(pm: DataFrame, devices: DataFrame) -> DataFrame:
 def enrich_site(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     s = sites.select("site_id", "site_name", "location_name", "latitude", "longitude", "floor_level",
                      "deployment_environment")
-    return hourly.select("site_id", "window_start_utc", "pm25_mean_ug_m3").join(checked_broadcast(s), "site_id", "left")
+    return hourly.select("site_id", "window_start_utc", "pm25_mean_ug_m3").join(s, "site_id", "left")
 
 
 def cadence_coverage(pm: DataFrame, weather: DataFrame, devices: DataFrame) -> DataFrame:
@@ -76,7 +67,7 @@ def cadence_coverage(pm: DataFrame, weather: DataFrame, devices: DataFrame) -> D
         .agg(F.count_distinct("event_id").alias("received"))
     )
     reg = clean_device_registry(devices).select("site_id", "device_id", F.col("sampling_interval_sec").alias("interval_sec"))
-    j = counts.join(checked_broadcast(reg), ["site_id", "device_id"], "left")
+    j = counts.join(reg, ["site_id", "device_id"], "left")
     return j.select(
         "feed", "site_id", "device_id", "window_start_utc", "received", "interval_sec",
         (F.col("received") / (F.lit(3600.0) / F.col("interval_sec"))).alias("coverage"),

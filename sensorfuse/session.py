@@ -23,6 +23,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on: UTC session time, micros in Parquet."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # a value that does not fit its type fails the job instead of vanishing
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.stats import nan_to_null
 from sensorfuse.functions.text import folder_site
 from sensorfuse.functions.timefn import parse_utc
+from sensorfuse.session import path_exists
 from sensorfuse.sources import schemas
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """``<root>/<name>.parquet`` when present, else ``<root>/<name>`` (a folder of parts)."""
     base = f"{root.rstrip('/')}/{name}"
-    local = base.replace("file:", "", 1)
-    if "://" in base or os.path.exists(local + ".parquet") or not os.path.exists(local):
-        return base + ".parquet"
-    return base
+    return base if path_exists(spark, base) and not path_exists(spark, base + ".parquet") else base + ".parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; a missing table fails the job."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, root, name))
 
 
 def with_site_and_time(df: DataFrame, strict: bool = False, keep_text: bool = False) -> DataFrame:

@@ -33,6 +33,11 @@ def _mean(feed: str, col: str) -> F.Column:
     return rounded_ratio(F.sum(m), F.count(m))
 
 
+def _by_id(name: str) -> F.Column:
+    """An order by id, rows without one last, and equal ids by their place in the files."""
+    return F.struct(F.col(name).isNull(), F.col(name), F.col("source_path"), F.col("line_no"))
+
+
 def fuse_stream(readings: DataFrame, width_minutes: int, delay_minutes: int = 10) -> DataFrame:
     """Streaming fusion at 5-minute or hourly grain, one row per closed window with PM rows.
 
@@ -51,8 +56,8 @@ def fuse_stream(readings: DataFrame, width_minutes: int, delay_minutes: int = 10
     if width_minutes == 5:
         wx = F.struct(F.col("temperature_c"), F.col("humidity_pct"), F.col("pressure_hpa"))
         aggs += [
-            F.min_by(F.when(is_wx, wx), F.when(is_wx, F.col("event_id"))).alias("w"),
-            F.min_by(F.when(is_im, F.struct("image_id", "relative_path")), F.when(is_im, F.col("image_id"))).alias("i"),
+            F.min_by(F.when(is_wx, wx), F.when(is_wx, _by_id("event_id"))).alias("w"),
+            F.min_by(F.when(is_im, F.struct("image_id", "relative_path")), F.when(is_im, _by_id("image_id"))).alias("i"),
             F.count(F.when(is_im, 1)).alias("image_rows"),
         ]
     else:
@@ -96,7 +101,12 @@ def pm_alerts(readings: DataFrame, threshold: float, delay_minutes: int = 10) ->
 
 
 def run_until_drained(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
-    """Process everything available (one file per micro-batch) into a Parquet sink, then stop."""
+    """Process everything available into a Parquet sink, then stop.
+
+    ``df`` has one stateful operator. Late rows are judged by the watermark that the
+    previous micro-batch left, not by the one before it, as Spark does for several.
+    """
+    df.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     q = (df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(sink))
     q.awaitTermination()
@@ -105,9 +115,12 @@ def run_until_drained(df: DataFrame, sink: str, checkpoint: str, mode: str = "ap
 def _batch_writer(fn, out_root: str):
     """Wrap a per-batch function so each batch's output lands in its own batch_id partition."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, part in fn(batch, batch_id).items():
+        parts = fn(batch, batch_id)
+        for name, part in parts.items():
             (part.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out_root}/{name}"))
+        for part in parts.values():
+            part.unpersist()
     return write
 
 
@@ -149,7 +162,7 @@ def dedupe_batch(spark: SparkSession, seen_path: str):
 
 
 def validate_batch(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-    v = quality.validate_rows(batch.where(F.col("feed") == "pm"), "pm").persist()
+    v = quality.validate_rows(batch.where(F.col("feed") == "pm"), "pm")
     return {"clean": v.where("accepted"), "quarantine": v.where("NOT accepted")}
 
 
