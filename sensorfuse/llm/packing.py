@@ -29,7 +29,7 @@ from sensorfuse.llm.tables import materialise, python_workers
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 # Pieces packed together: enough for a good fit, and a small task at any corpus size.
-GROUP_PIECES = 20_000
+GROUP_PIECES = 10_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 

@@ -32,7 +32,7 @@ from sensorfuse.llm.tables import python_workers
 
 CATEGORIES = ["quality", "toxic"]
 REJECTED_FROM = 0.5
-MOST_TRAINING_ROWS = 8_000
+MOST_TRAINING_ROWS = 6_000
 FOLDS = 3
 STEM_LETTERS = (4, 5, 6)
 MOST_FEATURES = 1_000
@@ -47,7 +47,7 @@ def term_numbers(text: str) -> np.ndarray:
     """A number for each distinct word of a text, and for the first letters of its longer words."""
     words = set(WORD.findall(text.lower()))
     terms = words.union(*({f"^{w[:n]}" for w in words if len(w) > n} for n in STEM_LETTERS))
-    return np.unique(np.fromiter((crc32(t.encode()) for t in terms), np.int64, len(terms)))
+    return np.unique(np.fromiter((crc32(t.encode()) for t in terms), np.uint32, len(terms)).view(np.int32))
 
 
 @dataclass
@@ -60,8 +60,8 @@ class Bags:
 
     @classmethod
     def of(cls, terms: list[np.ndarray]) -> Bags:
-        owner = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        return cls(len(terms), owner, np.concatenate([np.zeros(0, np.int64), *terms]))
+        owner = np.repeat(np.arange(len(terms), dtype=np.int32), [len(t) for t in terms])
+        return cls(len(terms), owner, np.concatenate([np.zeros(0, np.int32), *terms]))
 
 
 def _probability(score: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ class LinearModel:
     """Weights of chosen terms (in ascending order), of earlier categories, and a constant."""
 
     constant: float = -30.0
-    terms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    terms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
     earlier: np.ndarray | None = None
 
@@ -173,9 +173,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     """Fit the chain on ``docs`` (``doc_id``, ``text``) with 0/1 ``labels`` by ``doc_id``."""
     python_workers(docs.sparkSession)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([term_numbers(t or "") for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([term_numbers(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
 
     known = labels.where(F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(*(F.max(F.when(F.col(c).isin(0, 1), F.col(c))).alias(c) for c in categories))
