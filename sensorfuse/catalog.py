@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorfuse.operators import analytics, fusion, images, logs, quality, registry, series, uploads
 from sensorfuse.plans import landing, refresh
 from sensorfuse.session import prepare, work_dir
-from sensorfuse.sources import schemas
+from sensorfuse.sources import feed_files, schemas
 from sensorfuse.sources.tables import read_table, typed_feed
 
 
@@ -357,6 +357,28 @@ def site_outages(spark: SparkSession, root: str) -> DataFrame:
     return series.site_outages(raw_feeds(spark, root)["pm"])
 
 
+def weather_gap_fill_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's complete hourly weather series with short gaps interpolated."""
+    return series.weather_gap_fill_hourly(weather_hourly(spark, root))
+
+
+def daily_air_quality_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local day, the air quality index with its category and leading pollutant."""
+    prepare(spark)
+    return analytics.daily_air_quality_index(read_table(spark, root, "pm_readings"))
+
+
+def sensor_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, PM sensor and local day, its offset from the sensors beside it."""
+    prepare(spark)
+    return analytics.sensor_drift_report(read_table(spark, root, "colocated_pm_readings"))
+
+
+def find_broken_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw feed file, the lines that would abort a strict read, and the first of them."""
+    return feed_files.broken_files(read_table(spark, root, "unchecked_feed_files"))
+
+
 def fill_5min_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each site's complete five-minute PM series with short gaps interpolated."""
     return series.fill_5min_gaps(fused_5min(spark, root))

@@ -45,6 +45,55 @@ def daily_site_summary(pm: DataFrame) -> DataFrame:
     return timed_pm(pm).groupBy("site_id", local_date("ts").alias("local_date")).agg(*aggs)
 
 
+# Points (mean in ug/m3, index) that straight lines join, and the index's upper limit.
+INDEX_POINTS = {
+    "pm25": ((0, 0), (30, 50), (60, 100), (90, 200), (120, 300), (250, 400)),
+    "pm10": ((0, 0), (50, 50), (100, 100), (250, 200), (350, 300), (430, 400)),
+}
+HIGHEST_INDEX = 500
+CATEGORIES = {50: "good", 100: "satisfactory", 200: "moderate", 300: "poor", 400: "very poor"}
+
+
+def _sub_index(mean: F.Column, points: tuple) -> F.Column:
+    lines = [F.lit(a) + (mean - x) * (b - a) / (y - x) for (x, a), (y, b) in zip(points, points[1:], strict=False)]
+    index = F.least(lines[-1], F.lit(HIGHEST_INDEX))
+    for line, (end, _) in list(zip(lines, points[1:], strict=True))[-2::-1]:
+        index = F.when(mean <= end, line).otherwise(index)
+    return F.when(mean.isNotNull(), index)
+
+
+def daily_air_quality_index(pm: DataFrame) -> DataFrame:
+    """The larger of the two pollutants' indices per site and local day, its pollutant and its category."""
+    means = {v: F.try_divide(F.sum(micros(v)), F.count(v) * 1_000_000).alias(v) for v in INDEX_POINTS}
+    days = timed_pm(pm).groupBy("site_id", local_date("ts").alias("local_date")).agg(*means.values())
+    days = days.withColumns({v: _sub_index(F.col(v), points) for v, points in INDEX_POINTS.items()})
+    days = days.withColumn("aqi", F.greatest(*INDEX_POINTS)).where("aqi is not null")
+    category = F.lit("severe")
+    for highest, name in sorted(CATEGORIES.items(), reverse=True):
+        category = F.when(F.col("aqi") <= highest, name).otherwise(category)
+    leading = F.when(F.col("pm25") == F.col("aqi"), "pm25").otherwise("pm10")
+    return days.select("site_id", "local_date", "aqi", leading.alias("leading"), category.alias("category"))
+
+
+def sensor_drift_report(pm: DataFrame) -> DataFrame:
+    """Per site, device and local day, how far a PM sensor's 5-minute means lie from those of its neighbours."""
+    values = {"pm25": "pm25_ug_m3", "pm10": "pm10_ug_m3"}
+    rows = pm.select(folder_site("source_path").alias("site_id"), "device_id", parse_utc("timestamp_utc").alias("ts"),
+                     *(usable(c).alias(v) for v, c in values.items())).where("ts is not null")
+    means = rows.groupBy("site_id", "device_id", window_start("ts", 5).alias("start")).agg(
+        *(F.try_divide(F.sum(micros(v)), F.count(v) * 1_000_000).alias(v) for v in values)
+    )
+    beside = Window.partitionBy("site_id", "start")
+    # alone in its window, a sensor has no difference
+    differences = means.select("site_id", "device_id", local_date("start").alias("local_date"), *(
+        (F.col(v) - F.try_divide(F.sum(v).over(beside) - F.col(v), F.count(v).over(beside) - 1)).alias(v) for v in values
+    ))
+    days = differences.groupBy("site_id", "device_id", "local_date").agg(*(
+        part for v in values for part in (F.count(v).alias(f"{v}_windows"), F.avg(v).alias(f"{v}_offset_ug_m3"))
+    ))
+    return days.where("pm25_windows + pm10_windows > 0")
+
+
 def _nearest_rank(values: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
     """Nearest-rank percentiles: the value at 1-based position ceil(q * n) in ascending order.
 

@@ -108,6 +108,30 @@ def fill_5min_gaps(fused5: DataFrame, max_run: int = 3) -> DataFrame:
     return g.select("site_id", "window_start_utc", *cols)
 
 
+def weather_gap_fill_hourly(hourly: DataFrame, max_hours: int = 3) -> DataFrame:
+    """Complete each site's hourly weather means and fill short gaps of each on a straight line."""
+    values = {"temperature_mean_c": "temperature", "humidity_mean_pct": "humidity", "pressure_mean_hpa": "pressure"}
+    names = {"temperature": "temperature_c", "humidity": "humidity_pct", "pressure": "pressure_hpa"}
+    bounds = hourly.groupBy("site_id").agg(F.min("window_start_utc").alias("lo"), F.max("window_start_utc").alias("hi"))
+    grid = bounds.select("site_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("window_start_utc"))
+    rows = grid.join(hourly.select("site_id", "window_start_utc", *values), ["site_id", "window_start_utc"], "left")
+    hour = F.unix_seconds("window_start_utc") / 3600
+    in_site = Window.partitionBy("site_id").orderBy("window_start_utc")
+    columns = []
+    for value, name in values.items():
+        known = F.when(F.col(value).isNotNull(), F.struct(hour.alias("hour"), F.col(value).alias("value")))
+        rows = rows.withColumns({
+            f"{name}_before": F.last(known, ignorenulls=True).over(in_site),
+            f"{name}_after": F.first(known, ignorenulls=True).over(in_site.rowsBetween(0, Window.unboundedFollowing)),
+        })
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+        span = after["hour"] - before["hour"]
+        fits = F.coalesce(F.col(value).isNull() & (span - 1 <= max_hours), F.lit(False))
+        line = before["value"] + F.try_divide((after["value"] - before["value"]) * (hour - before["hour"]), span)
+        columns += [F.coalesce(value, F.when(fits, line)).alias(names[name]), fits.alias(f"{name}_filled")]
+    return rows.select("site_id", "window_start_utc", *columns)
+
+
 def pm_weather_asof(pm: DataFrame, weather: DataFrame, lookback_min: int = 10) -> DataFrame:
     """Each PM row with its site's latest weather row at or before it, within the look-back.
 

@@ -53,7 +53,12 @@ DEVICES = _struct(
     ("registry_path", _S),
 )
 
+COLOCATED = _struct(*PM_FIELDS, ("source_path", _S), ("line_no", _L))
+UNCHECKED_FILES = _struct(("path", _S), ("content", _S))
+
 TABLES = {
+    "colocated_pm_readings": COLOCATED,
+    "unchecked_feed_files": UNCHECKED_FILES,
     "pm_readings": PM,
     "weather_readings": WEATHER,
     "image_manifest": MANIFEST,
