@@ -433,5 +433,4 @@ def refresh_incremental(spark: SparkSession, root: str, out: str | None = None)
 
 def upload_change_log(spark: SparkSession, root: str) -> DataFrame:
     """For each upload, the fused hours whose values it changed, before and after."""
-    f = raw_feeds(spark, root)
-    return uploads.upload_change_log(f["pm"], f["weather"], f["image"], read_table(spark, root, "uploads"))
+    return uploads.upload_change_log(*feeds(spark, root, strict=False), read_table(spark, root, "uploads"))

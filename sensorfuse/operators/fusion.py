@@ -9,11 +9,13 @@ numbers windows within each site-month, on already aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.functions import sqltext as q
-from sensorfuse.functions.stats import mean3, nan_to_null
+from sensorfuse.functions.stats import mean3, micros, nan_to_null, rounded_ratio
 from sensorfuse.functions.timefn import plus_minutes, utc_month, window_start
 
 KEY = ["site_id", "window_start_utc"]
@@ -112,6 +114,57 @@ def fused_hourly(pm: DataFrame, weather: DataFrame, images: DataFrame) -> DataFr
     return _number(fuse_width(pm, weather, images, 60), "fh").select(*HOURLY_COLUMNS)
 
 
+# Hourly means and the readings they are taken of, per feed.
+_PM_MEANS = {"pm25_mean_ug_m3": "pm25_ug_m3", "pm10_mean_ug_m3": "pm10_ug_m3"}
+_WEATHER_MEANS = {
+    "temperature_mean_c": "temperature_c", "humidity_mean_pct": "humidity_pct", "pressure_mean_hpa": "pressure_hpa",
+}
+_MEANS = _PM_MEANS | _WEATHER_MEANS
+_COUNTS = ["pm_rows", "pm_ids", "weather_rows", "weather_ids", "image_ids"]
+# Whole numbers that add up over uploads: a total and a count per reading, and counts of rows and ids.
+PART_COLUMNS = [f"{v}_{kind}" for v in _MEANS.values() for kind in ("total", "n")] + _COUNTS
+
+
+def hourly_parts(pm: DataFrame, weather: DataFrame, images: DataFrame) -> DataFrame:
+    """What each upload adds to each site and UTC hour: ``PART_COLUMNS`` per (site, hour, ``upload_id``)."""
+    key = [*KEY, "upload_id"]
+    one = F.lit(1)
+    rows = [
+        _bucketed(pm, 60).select(*key, *_PM_MEANS.values(), one.alias("pm_rows"), F.col("event_id").alias("pm_ids")),
+        _bucketed(weather, 60).select(
+            *key, *_WEATHER_MEANS.values(), one.alias("weather_rows"), F.col("event_id").alias("weather_ids")
+        ),
+        _bucketed(images, 60).select(*key, F.col("image_id").alias("image_ids")),
+    ]
+    together = rows[0].unionByName(rows[1], allowMissingColumns=True).unionByName(rows[2], allowMissingColumns=True)
+    sums = [
+        part for v in _MEANS.values()
+        for part in (F.coalesce(F.sum(micros(v)), F.lit(0)).alias(f"{v}_total"), F.count(micros(v)).alias(f"{v}_n"))
+    ]
+    return together.groupBy(*key).agg(*sums, *(F.count(c).alias(c) for c in _COUNTS))
+
+
+def hourly_values(part: Callable[[str], Column]) -> dict[str, Column]:
+    """The means and counts of an hour, from its summed ``PART_COLUMNS``."""
+    values = {mean: rounded_ratio(part(f"{v}_total"), part(f"{v}_n")) for mean, v in _MEANS.items()}
+    return values | {
+        "pm_sensor_count": part("pm_ids"),
+        "weather_sensor_count": F.when(part("weather_rows") > 0, part("weather_ids")),
+        "image_count": part("image_ids"),
+    }
+
+
+def fused_hourly_from_parts(parts: DataFrame) -> DataFrame:
+    """The hourly fused table of the uploads whose parts are given."""
+    hours = parts.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in PART_COLUMNS)).where("pm_rows > 0")
+    end = plus_minutes("window_start_utc", 60)
+    out = hours.select(
+        *KEY, end.alias("window_end_utc"), end.alias("anchor_timestamp_utc"), (F.col("image_ids") > 0).alias("image_available"),
+        *(value.alias(name) for name, value in hourly_values(F.col).items()),
+    )
+    return _number(out, "fh").select(*HOURLY_COLUMNS)
+
+
 def fused_5min(pm: DataFrame, weather: DataFrame, images: DataFrame) -> DataFrame:
     """The 5-minute fused table: PM means, the first weather row and the earliest image."""
     out = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorfuse.functions import sqltext as q
 from sensorfuse.functions.text import folder_site
 from sensorfuse.functions.timefn import parse_utc, utc_month
+from sensorfuse.operators import fusion
 
 FEEDS = ("pm", "weather", "image")
 
@@ -87,6 +89,14 @@ UPLOAD_FILE_RECONCILE_SQL = (
 )
 
 
+# Columns of the hourly table that the change log follows, and their names there.
+CHANGE_LOG_VALUES = {
+    "pm25_mean_ug_m3": "pm25_mean", "pm10_mean_ug_m3": "pm10_mean", "temperature_mean_c": "temperature_mean",
+    "humidity_mean_pct": "humidity_mean", "pressure_mean_hpa": "pressure_mean", "pm_sensor_count": "pm_count",
+    "weather_sensor_count": "weather_count", "image_count": "image_count",
+}
+
+
 def upload_change_log(pm: DataFrame, weather: DataFrame, images: DataFrame, uploads: DataFrame) -> DataFrame:
     """For each upload, the fused hours whose values it changed, with values before and after.
 
@@ -98,55 +108,18 @@ def upload_change_log(pm: DataFrame, weather: DataFrame, images: DataFrame, uplo
     A row is listed when the upload creates the hour (its first PM row) or changes
     a mean or a count; record-id shifts of other hours are not changes of value.
     """
-    from sensorfuse.functions.stats import micros, rounded_ratio
-    from sensorfuse.functions.timefn import window_start
-
-    keys = ["site_id", "window_start_utc", "upload_id"]
-
-    def part(df: DataFrame, sums: dict[str, str], counts: dict[str, str]) -> DataFrame:
-        t = df.select("*", folder_site("source_path").alias("site"), parse_utc("timestamp_utc").alias("ts")).where(
-            F.col("ts").isNotNull()
-        )
-        aggs = []
-        for name, col in sums.items():
-            aggs += [F.sum(micros(col)).alias(f"s_{name}"), F.count(micros(col)).alias(f"n_{name}")]
-        aggs += [F.count(F.lit(1) if c == "*" else F.col(c)).alias(name) for name, c in counts.items()]
-        return t.groupBy(F.col("site").alias("site_id"), window_start("ts", 60).alias("window_start_utc"), "upload_id").agg(*aggs)
-
-    p = part(pm, {"pm25": "pm25_ug_m3", "pm10": "pm10_ug_m3"}, {"pm_rows": "*", "pm_ids": "event_id"})
-    w = part(weather, {"t": "temperature_c", "h": "humidity_pct", "p": "pressure_hpa"}, {"wx_rows": "*", "wx_ids": "event_id"})
-    i = part(images, {}, {"img_ids": "image_id"})
-    parts = p.join(w, keys, "full").join(i, keys, "full")
-    value_cols = [c for c in parts.columns if c not in keys]
-    parts = parts.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols])
-    parts = parts.join(uploads.select("upload_id", "landed_at"), "upload_id", "left")
-    order = Window.partitionBy("site_id", "window_start_utc").orderBy(
+    parts = fusion.hourly_parts(pm, weather, images).join(uploads.select("upload_id", "landed_at"), "upload_id", "left")
+    upto = Window.partitionBy("site_id", "window_start_utc").orderBy(
         F.col("landed_at").isNull(), "landed_at", "upload_id"
     ).rowsBetween(Window.unboundedPreceding, 0)
-    for c in value_cols:
-        parts = parts.withColumn(f"a_{c}", F.sum(c).over(order)).withColumn(f"b_{c}", F.col(f"a_{c}") - F.col(c))
-
-    def state(prefix: str) -> list:
-        def g(c: str) -> F.Column:
-            return F.col(f"{prefix}_{c}")
-
-        has_wx = g("wx_rows") > 0
-        return [
-            rounded_ratio(g("s_pm25"), g("n_pm25")), rounded_ratio(g("s_pm10"), g("n_pm10")),
-            F.when(has_wx, rounded_ratio(g("s_t"), g("n_t"))), F.when(has_wx, rounded_ratio(g("s_h"), g("n_h"))),
-            F.when(has_wx, rounded_ratio(g("s_p"), g("n_p"))), g("pm_ids"), F.when(has_wx, g("wx_ids")), g("img_ids"),
-        ]
-
-    names = ["pm25_mean", "pm10_mean", "temperature_mean", "humidity_mean", "pressure_mean", "pm_count",
-             "weather_count", "image_count"]
-    before, after = state("b"), state("a")
-    cols = [F.when(F.col("b_pm_rows") > 0, b).alias(f"{n}_before") for b, n in zip(before, names)]
-    cols += [a.alias(f"{n}_after") for a, n in zip(after, names)]
-    changed = F.lit(False)
-    for b, a in zip(before, after):
-        changed = changed | ~b.eqNullSafe(a)
-    out = parts.where((F.col("a_pm_rows") > 0) & ((F.col("b_pm_rows") == 0) | changed)).select(
+    summed = parts.select("*", *(F.sum(c).over(upto).alias(f"{c}_after") for c in fusion.PART_COLUMNS))
+    before = fusion.hourly_values(lambda c: F.col(f"{c}_after") - F.col(c))
+    after = fusion.hourly_values(lambda c: F.col(f"{c}_after"))
+    is_new = F.col("pm_rows_after") == F.col("pm_rows")
+    changed = reduce(or_, (~before[c].eqNullSafe(after[c]) for c in CHANGE_LOG_VALUES))
+    return summed.where((F.col("pm_rows_after") > 0) & (is_new | changed)).select(
         "upload_id", "landed_at", "site_id", "window_start_utc",
-        F.when(F.col("b_pm_rows") == 0, F.lit("new_hour")).otherwise(F.lit("updated")).alias("change"), *cols,
+        F.when(is_new, F.lit("new_hour")).otherwise(F.lit("updated")).alias("change"),
+        *(F.when(~is_new, before[c]).alias(f"{name}_before") for c, name in CHANGE_LOG_VALUES.items()),
+        *(after[c].alias(f"{name}_after") for c, name in CHANGE_LOG_VALUES.items()),
     )
-    return out

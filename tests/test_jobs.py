@@ -15,10 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorfuse import catalog
-from sensorfuse.operators import analytics, images, series
+from sensorfuse.operators import analytics, fusion, images, series
 from sensorfuse.plans import landing, refresh, sinks
 from sensorfuse.session import work_dir
-from sensorfuse.sources.tables import read_table
+from sensorfuse.sources.tables import read_table, typed_feed
 from tests.fixtures import pm_rows
 from tests.helpers import rows, spark_rows
 
@@ -214,12 +214,29 @@ def test_land_uploads_is_idempotent(spark, sf0001):
         assert rows(got[["upload_id", "rows_landed"]]) == rows(want), feed
 
 
-def test_incremental_refresh_ends_at_full_table(spark, sf0001):
+def test_incremental_refresh_is_exact_after_each_upload_and_a_stop(spark, sf0001):
     feeds = catalog.raw_feeds(spark, sf0001)
     up = read_table(spark, sf0001, "uploads")
-    got = landing.refresh_incremental(spark, feeds, up, work_dir(spark, "test_incremental"), per_step=4)
+    root = work_dir(spark, "test_incremental")
+    taken = []
+
+    def check(upload):
+        taken.append(upload)
+        if len(taken) in (2, 5):
+            table = sinks.read_grain(spark, f"{root}/fused", "hourly", "parquet")
+            landed = [df.where(F.col("upload_id").isin(taken)) for df in feeds.values()]
+            typed = [typed_feed(df, v) for df, v in zip(landed, landing.FEED_VALUES.values(), strict=True)]
+            assert spark_rows(table) == spark_rows(fusion.fused_hourly(*typed)), taken
+
+    steps = landing.refresh_steps(spark, feeds, up, root, batch_size=3)
+    check(next(steps))
+    check(next(steps))
+    steps.close()  # stopped within a batch
+    for upload in landing.refresh_steps(spark, feeds, up, root, batch_size=4):
+        check(upload)
+    assert len(taken) == len(set(taken)) == landing.all_uploads(feeds, up).count()
     whole = catalog.fused_hourly(spark, sf0001)
-    assert spark_rows(got.select(*whole.columns)) == spark_rows(whole)
+    assert spark_rows(landing.refresh_incremental(spark, feeds, up, root)) == spark_rows(whole)
 
 
 def test_change_log_ends_at_full_table(spark, sf0001):
