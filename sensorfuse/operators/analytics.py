@@ -8,9 +8,9 @@ Analyses of the fused table work on aggregated hours (at most 24 per site and da
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.functions import sqltext as q
@@ -165,45 +165,46 @@ def weather_hourly(weather: DataFrame) -> DataFrame:
 def robust_hourly_pm25(pm: DataFrame, k: float = 3.0) -> DataFrame:
     """Hourly PM2.5 mean after repeated k-sigma clipping, to convergence.
 
-    Each hour's usable values are first reduced to (value, count) pairs. Every round
-    computes the mean and population deviation of the kept values per hour and drops
-    values with |v - m| > k*s, using exact integer arithmetic on micro-units so the
-    boundary is decided exactly. Rounds repeat until no hour drops a value; each
-    round's state is checkpointed so the lineage stays short.
+    Each hour's usable values become an array of distinct values with their counts, which is
+    clipped in place. Every pass that removes something removes a distinct value at least, so
+    the array's length bounds the passes; those left over after convergence change nothing.
+    Sums are whole numbers of micro-units, so |v - m| > k*s is decided exactly.
     """
     keys = ["site_id", "window_start_utc"]
-    rows = timed_pm(pm).where(F.col("pm25").isNotNull())
-    state = (
-        rows.groupBy("site_id", window_start("ts", 60).alias("window_start_utc"), micros("pm25").alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("kept", F.lit(True))
-        .withColumn("removed_in", F.lit(None).cast("int"))
-    )
-    dec = "decimal(38,0)"
-    k2 = F.lit(int(round(k * k * 1_000_000))).cast(dec)
-    for rnd in count(1):
-        kept = state.where("kept")
-        stats = kept.groupBy(*keys).agg(
-            F.sum(F.col("c")).cast(dec).alias("N"),
-            F.sum(F.col("c").cast(dec) * F.col("v").cast(dec)).alias("S1"),
-            F.sum(F.col("c").cast(dec) * F.col("v").cast(dec) * F.col("v").cast(dec)).alias("S2"),
+    whole = "decimal(38,0)"
+    k2 = F.lit(round(k * k * 1_000_000)).cast(whole)
+
+    def total(values: Column, term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.lit(0).cast(whole), lambda acc, x: (acc + term(x)).cast(whole))
+
+    def clip(state: Column, _: Column) -> Column:
+        sums = F.struct(
+            total(state["kept"], lambda x: x["c"]).alias("n"), total(state["kept"], lambda x: x["c"] * x["v"]).alias("s1"),
+            total(state["kept"], lambda x: x["c"] * x["v"] * x["v"]).alias("s2"),
         )
-        j = state.join(stats, keys, "left")
-        dev = F.col("N") * F.col("v").cast(dec) - F.col("S1")
-        var = F.col("N") * F.col("S2") - F.col("S1") * F.col("S1")
-        out = (dev * dev * F.lit(1_000_000).cast(dec)) > (k2 * var)
-        state = j.select(
-            *keys, "v", "c",
-            (F.col("kept") & ~out).alias("kept"),
-            F.when(F.col("kept") & out, F.lit(rnd)).otherwise(F.col("removed_in")).alias("removed_in"),
-        ).checkpoint()
-        if state.where(F.col("removed_in") == rnd).limit(1).count() == 0:
-            break
-    return state.groupBy(*keys).agg(
-        F.sum(F.when(F.col("kept"), F.col("c")).otherwise(0)).alias("n_kept"),
-        F.sum(F.when(~F.col("kept"), F.col("c")).otherwise(0)).alias("n_removed"),
-        rounded_ratio(F.sum(F.when(F.col("kept"), F.col("c") * F.col("v"))), F.sum(F.when(F.col("kept"), F.col("c")))).alias("robust_mean"),
-        F.coalesce(F.max("removed_in"), F.lit(0)).cast("int").alias("rounds"),
+
+        def inside(x: Column, s: Column) -> Column:
+            off = s["n"] * x["v"] - s["s1"]
+            return off * off * F.lit(1_000_000).cast(whole) <= k2 * (s["n"] * s["s2"] - s["s1"] * s["s1"])
+
+        # a one-element array holds the sums, so that they are computed once for all values
+        left = F.transform(F.array(sums), lambda s: F.filter(state["kept"], lambda x: inside(x, s)))[0]
+        after = F.transform(F.array(left), lambda kept: F.struct(
+            kept.alias("kept"), (state["rounds"] + F.when(F.size(kept) < F.size(state["kept"]), 1).otherwise(0)).alias("rounds"),
+            (F.size(kept) == F.size(state["kept"])).alias("done"),
+        ))[0]
+        return F.when(state["done"], state).otherwise(after)
+
+    counts = timed_pm(pm).where(F.col("pm25").isNotNull()).groupBy(
+        "site_id", window_start("ts", 60).alias("window_start_utc"), micros("pm25").cast(whole).alias("v")
+    ).agg(F.count(F.lit(1)).cast(whole).alias("c"))
+    hours = counts.groupBy(*keys).agg(F.sum("c").cast("long").alias("n"), F.collect_list(F.struct("v", "c")).alias("values"))
+    start = F.struct(F.col("values").alias("kept"), F.lit(0).alias("rounds"), F.lit(False).alias("done"))
+    clipped = hours.select(*keys, "n", F.aggregate(F.sequence(F.lit(1), F.size("values")), start, clip).alias("end"))
+    n_kept = total(F.col("end.kept"), lambda x: x["c"]).cast("long")
+    return clipped.select(
+        *keys, n_kept.alias("n_kept"), (F.col("n") - n_kept).alias("n_removed"),
+        rounded_ratio(total(F.col("end.kept"), lambda x: x["c"] * x["v"]), n_kept).alias("robust_mean"), "end.rounds",
     )
 
 
