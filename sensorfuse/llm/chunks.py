@@ -2,9 +2,10 @@
 
 A gear hash rolls over each text: every byte value has a random number, and the hash of a
 place sums those of the last 16 bytes, each shifted by its distance. Text is cut after
-words where the hash falls below a threshold. Cuts depend on nothing but the bytes just
-before them, so text inserted or removed elsewhere does not move them, and two copies of
-a passage have the same chunks inside.
+words where the hash falls below a threshold. Those cuts depend on nothing but the bytes
+just before them, so text inserted or removed elsewhere does not move them, and two copies
+of a passage have the same chunks inside. Where no hash is low for ``MAX_CHUNK_WORDS`` words,
+as when one word repeats without end, the text is cut there.
 
 A chunk is known by its digest. It stays in the document with the smallest id that holds
 it, at its first place there, and is repeated everywhere else. Neighbouring repeated
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 from sensorfuse.llm.tables import materialise, python_workers
 
 # On average a chunk has this many words.
-CHUNK_WORDS = 6
+CHUNK_WORDS = 4
+MAX_CHUNK_WORDS = 24
 MIN_WORDS = 20
 
 GEAR = np.random.default_rng(42).integers(1 << 16, size=256, dtype=np.uint16)
@@ -43,7 +45,11 @@ def cuts(text: bytes) -> np.ndarray:
     after_word = (data == 32) | ((data >= 9) & (data <= 13))
     # scripts of characters with three or more bytes do not part words by blanks
     after_word[2:] |= (data[:-2] >= 0xE0) & (data[2:] >= 0x80)
-    ends = np.flatnonzero(after_word & (rolled < (1 << 16) // CHUNK_WORDS)) + 1
+    places = np.flatnonzero(after_word)
+    low = rolled[places] < (1 << 16) // CHUNK_WORDS
+    order = np.arange(len(places))
+    since_cut = order - np.maximum.accumulate(np.where(low, order, -1))
+    ends = places[since_cut % MAX_CHUNK_WORDS == 0] + 1
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
