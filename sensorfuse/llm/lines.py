@@ -1,4 +1,4 @@
-"""Drop boilerplate lines: those on a large share of their site's pages.
+"""Drop boilerplate lines: those on more than one in a hundred of their site's pages.
 
 Per site, the number of pages that hold a line is divided by the site's number of
 pages. Lines above the ratio go from all pages of the site; the rest of each page
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sensorfuse.llm.tables import materialise
 
-MAX_RATIO = 0.1
+# Menus and notices of one section of a site are on a few percent of its pages only.
+MAX_RATIO = 0.01
 # On a site of few pages a share says little: a line needs this many pages as well.
 MIN_PAGES = 5
 
