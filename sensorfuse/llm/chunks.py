@@ -7,11 +7,12 @@ just before them, so text inserted or removed elsewhere does not move them, and
 of a passage have the same chunks inside. Where no hash is low for ``MAX_CHUNK_WORDS`` words,
 as when one word repeats without end, the text is cut there.
 
-A chunk is known by its digest. It stays in the document with the smallest id that holds
-it, at its first place there, and is repeated everywhere else. Neighbouring repeated
-chunks form a passage, which is removed when it has at least ``MIN_WORDS`` words. The
-first and last words of a copied passage can lie in chunks that also hold other text, and
-stay.
+Neighbouring chunks that together have just ``MIN_WORDS`` words or more form a passage,
+known by a digest of them all in order. Passages overlap: one starts and one ends at every
+cut. A passage stays in the document with the smallest id that holds it, at its first place
+there, and is removed everywhere else. So words go only as part of a passage that stood
+elsewhere as a whole, never because their phrases are common. The first and last words of
+a copied text can lie in chunks that also hold other text, and stay.
 
 A null text stays null. A text without a cut is one chunk. Rows without an id stay whole
 and are not compared. Rows that share an id count as one document. Other columns are kept.
@@ -19,7 +20,7 @@ and are not compared. Rows that share an id count as one document. Other columns
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ CHUNK_WORDS = 4
 MAX_CHUNK_WORDS = 24
 MIN_WORDS = 20
 
+# Odd, so that it has an inverse among 64-bit numbers.
+BASE = 0x9E3779B97F4A7C15
+
 GEAR = np.random.default_rng(42).integers(1 << 16, size=256, dtype=np.uint16)
 
 
@@ -62,33 +66,58 @@ def chunks(text: bytes) -> tuple[list[int], np.ndarray]:
     return ends, np.array(digests, np.uint64).view(np.int64)
 
 
-def chunk_digests(docs: DataFrame) -> DataFrame:
-    """``digest`` and ``doc_id`` of every chunk; once for each document that holds it in one row."""
+def passages(text: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, ends and digests of the passages of a text.
+
+    Each is the shortest run of chunks with ``min_words`` words from its start on, or up to
+    its end. Together those that lie in a copied run of chunks cover all of it. A digest is a
+    polynomial in the chunks' digests, taken from running sums: its cost does not depend on
+    the length of the passage.
+    """
+    ends, digests = chunks(text)
+    bounds = np.array([0, *ends])
+    data = np.frombuffer(text, np.uint8)
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    words = np.searchsorted(np.flatnonzero(blank[1:] & ~blank[:-1]) + 2, bounds, side="right")
+    words[-1] += not text[-1:].isspace()
+    last = np.searchsorted(words, words + min_words)
+    first = np.searchsorted(words, words - min_words, side="right") - 1
+    starting = np.flatnonzero(last < len(bounds))
+    ending = np.flatnonzero(first >= 0)
+    ending = ending[last[first[ending]] != ending]
+    a, b = np.append(starting, first[ending]), np.append(last[starting], ending)
+    powers, inverses = (
+        np.cumprod(np.append(np.uint64(1), np.full(len(ends), x, np.uint64))) for x in (BASE, pow(BASE, -1, 1 << 64))
+    )
+    sums = np.append(np.uint64(0), np.cumsum(digests.view(np.uint64) * powers[:-1]))
+    return bounds[a], bounds[b], ((sums[b] - sums[a]) * inverses[a]).view(np.int64)
+
+
+def passage_digests(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``digest`` and ``doc_id`` of every passage; once for each document that holds it in one row."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                digests = np.unique(chunks(text)[1])
+                digests = np.unique(passages(text, min_words)[2])
                 yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(np.full(len(digests), doc_id))], names=["digest", "doc_id"])
 
     known = docs.where("doc_id is not null and text != ''").selectExpr("cast(doc_id as long) doc_id", "text")
     return known.mapInArrow(cut, "digest long, doc_id long")
 
 
-def repeated_spans(text: bytes, held_before: set[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Byte ranges of the passages of a text made of chunks held before, here or elsewhere."""
-    ends, digests = chunks(text)
-    runs: list[list[int]] = []
-    start, seen = 0, set(held_before)
-    for end, digest in zip(ends, digests.tolist(), strict=True):
-        if digest in seen:
-            if runs and runs[-1][1] == start:
-                runs[-1][1] = end
-            else:
-                runs.append([start, end])
-        seen.add(digest)
-        start = end
-    return [(a, b) for a, b in runs if len(text[a:b].split()) >= min_words]
+def repeated_spans(text: bytes, held_before: Collection[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Byte ranges of a text that passages held before, here or elsewhere, cover."""
+    starts, ends, digests = passages(text, min_words)
+    repeated = np.ones(len(digests), bool)
+    repeated[np.unique(digests, return_index=True)[1]] = False
+    repeated |= np.isin(digests, np.fromiter(held_before, np.int64, len(held_before)))
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(zip(starts[repeated].tolist(), ends[repeated].tolist(), strict=True)):
+        if spans and spans[-1][1] >= start:
+            start, end = spans[-1][0], max(end, spans.pop()[1])
+        spans.append((start, end))
+    return spans
 
 
 CLEANED = "text string, removed array<struct<start: long, end: long>>"
@@ -125,11 +154,11 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``removed`` is added: the character ranges of the original text that went.
     """
     python_workers(docs.sparkSession)
-    digests = chunk_digests(docs)
+    digests = passage_digests(docs, min_words)
     holders = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = materialise(holders.where("first < last").select("digest", "first"), "shared_chunks")
+    shared = materialise(holders.where("first < last").select("digest", "first"), "shared_passages")
     before = digests.join(shared, "digest").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("digest").alias("held"))
-    before = materialise(before, "shared_chunks").withColumnsRenamed({"doc_id": "holder", "held": "digests"})
+    before = materialise(before, "shared_passages").withColumnsRenamed({"doc_id": "holder", "held": "digests"})
     rows = docs.select(F.struct("*").alias("row")).join(before, F.col("row.doc_id") == F.col("holder"), "left")
     cleaned = rows.select("row", _without_repeats(min_words)("row.text", "digests").alias("cleaned"))
     return cleaned.select(
