@@ -38,8 +38,10 @@ class WordIds(dict):
     """Token ids of blank-free words as little-endian 32-bit text, encoded when first seen.
 
     For vocabularies that drop white space and split at punctuation, ids of a text are
-    those of its words in order. Lower-casing ASCII first changes no id in the
-    lower-casing vocabularies this is meant for, and makes more words alike.
+    those of its words in order. Lower-casing ASCII first makes more words alike. In the
+    lower-casing vocabularies this is meant for it changes no id, but for two kinds of text,
+    which keep their case: special tokens such as ``<|endoftext|>`` are matched as written,
+    and some letters, such as J with a caron, join their combining mark in lower case only.
     """
 
     WORDS_KEPT = 1_000_000
@@ -62,7 +64,10 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.lower().replace(b"\n", b" ").split(b" ")))
+        # bytes CC and CD begin the combining marks
+        if not (b"<|" in text or b"\xcc" in text or b"\xcd" in text):
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.replace(b"\n", b" ").split(b" ")))
 
 
 _WORD_IDS: dict[str, WordIds] = {}
