@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfuse.llm import chunks, decontamination, lines, packing, secrets, simhash, topk, toxicity, urls, warc
+from sensorfuse.llm import chunks, decontamination, licenses, lines, packing, secrets, simhash, topk, toxicity, urls, warc
 from sensorfuse.llm.tables import read
 from sensorfuse.session import work_dir
 
@@ -91,3 +91,19 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     archives = work_dir(spark, "warc")
     warc.write_archives(read(spark, root, "pages"), archives)
     return warc.read_pages(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's licence phrases, and the licences whose notices it holds."""
+    found = licenses.scan_licenses(read(spark, root, "documents"))
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "passages.label")).alias("labels"),
+        F.coalesce(F.array_max("passages.share"), F.lit(0.0)).alias("score"), "passages",
+    )
