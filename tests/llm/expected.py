@@ -120,3 +120,16 @@ def archived(pages):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         rows.append((page_id, len(payload), digest, "response" if kept == page_id else "revisit", None if kept == page_id else kept))
     return sorted(rows)
+
+
+def hard_negatives(vectors, is_anchor, scale, positives=5, negatives=3, window=(50, 95)):
+    """(anchor, positive, rank, negative, positive's score, negative's score) of rows (id, label, vector)."""
+    sound = {i: (label, [math.floor(scale * float(x)) for x in v]) for i, label, v in vectors
+             if label is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    out = []
+    for a in filter(is_anchor, sound):
+        scores = sorted((-sum(x * y for x, y in zip(sound[a][1], v, strict=False)), i, label) for i, (label, v) in sound.items() if i != a)
+        for s, p, _ in [x for x in scores if x[2] == sound[a][0]][:positives]:
+            fit = [(n, t) for t, n, label in scores if label != sound[a][0] and -window[0] * s <= -100 * t <= -window[1] * s]
+            out += [(a, p, rank + 1, n, -s, -t) for rank, (n, t) in enumerate(fit[:negatives])]
+    return sorted(out)
