@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfuse.llm import chunks, decontamination, licenses, lines, packing, secrets, simhash, topk, toxicity, urls, warc
+from sensorfuse.llm import chunks, decontamination, licenses, lines, packing, secrets, simhash, topk, toxicity, urls, warc, whitening
 from sensorfuse.llm.tables import read
 from sensorfuse.session import work_dir
 
@@ -24,6 +24,7 @@ URL_RULES = {
 }
 NEIGHBOURS = 20
 VECTOR_SCALE = 64
+COMPONENTS, COMPONENT_SCALE = 4, 256
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +108,16 @@ def license_findings(spark: SparkSession, root: str) -> DataFrame:
         listed(F.concat("phrases.label", "passages.label")).alias("labels"),
         F.coalesce(F.array_max("passages.share"), F.lit(0.0)).alias("score"), "passages",
     )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's coordinates on the directions of largest variance, one row per direction.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    found = whitening.whiten(read(spark, root, "embeddings"), COMPONENTS, COMPONENT_SCALE)
+    each = found.select("*", F.posexplode(F.arrays_zip("whitened", found["explained"].alias("share"))).alias("at", "of"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("of.whitened").alias("whitened"), F.col("of.share").alias("explained"), "identity_error",
+    )

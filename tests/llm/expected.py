@@ -133,3 +133,13 @@ def hard_negatives(vectors, is_anchor, scale, positives=5, negatives=3, window=(
             fit = [(n, t) for t, n, label in scores if label != sound[a][0] and -window[0] * s <= -100 * t <= -window[1] * s]
             out += [(a, p, rank + 1, n, -s, -t) for rank, (n, t) in enumerate(fit[:negatives])]
     return sorted(out)
+
+
+PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
+
+def license_phrases(text):
+    """Number of words, and (first word, label) of all places of a phrase."""
+    words = normal_words(text)
+    wanted = [(phrase.split(), label) for phrase, label in PHRASES.items()]
+    return len(words), sorted((i, label) for p, label in wanted for i in range(len(words)) if words[i : i + len(p)] == p)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorfuse.llm import negatives, vectors
+from sensorfuse.llm import negatives, spectrum, vectors, whitening
 from tests.llm import expected
 
 ODD = [(500, 1, None), (550, 1, [1.0, None]), (551, 2, [float("nan")] * 4), (552, 2, [float("inf")] * 4), (600, None, [0.1] * 4), (650, 3, [0.5]), (651, 3, [])]
@@ -51,3 +51,38 @@ def test_tree_leaves_out_far_groups():
     leaves = tree.leaf_of(rows)
     (reached,) = tree.reached(rows[:1], np.array([0.0]), np.array([1.0]))
     assert set(leaves[:50]) >= set(reached) and leaves[0] in reached
+
+
+def test_whitening(spark):
+    draw = np.random.default_rng(8)
+    rows = [(i, 0, [float(x) for x in draw.normal(size=5) * [3, 2, 1, 1, 0.1]]) for i in range(200)]
+    rows += [(200 + i, 0, rows[0][2]) for i in range(30)] + ODD
+    got = whitening.whiten(labelled(spark, rows), 3, 256).collect()
+    sound = {i: np.array([int(np.floor(256 * x)) for x in v] + [0] * (5 - len(v))) for i, _, v in single(rows)
+             if v is not None and all(x is not None and np.isfinite(x) for x in v)}
+    fitted = np.array(sorted({tuple(v.tolist()) for v in sound.values()}))
+    n, sums = len(fitted), fitted.sum(0)
+    values, directions = np.linalg.eigh(np.cov(fitted.T, bias=True))
+    assert sorted(r.vec_id for r in got) == sorted(sound)
+    for r in got:
+        assert r.n == n and r.deviation == int(((n * sound[r.vec_id] - sums) ** 2).sum()) and r.identity_error < 1e-9
+        plain = (sound[r.vec_id] - sums / n) @ directions[:, ::-1][:, :3] / np.sqrt(values[::-1][:3])
+        assert np.allclose(np.abs(r.whitened), np.abs(plain)) and np.allclose(r.explained, values[::-1][:3] / values.sum())
+
+
+def test_whitening_without_variance(spark):
+    same = labelled(spark, [(1, 0, [1.0, 2.0]), (2, 0, [1.0, 2.0])])
+    assert whitening.whiten(same, 4, 256).count() == 0 and whitening.whiten(same.limit(0), 4, 256).count() == 0
+    line = labelled(spark, [(1, 0, [1.0, 2.0]), (2, 0, [3.0, 2.0]), (3, 0, [1e9, 2.0])])
+    assert {(len(r.whitened), r.explained[0]) for r in whitening.whiten(line, 4, 256).collect()} == {(1, 1.0)}
+
+
+def test_spectrum_of_repeated_and_close_roots(spark):
+    matrix = [[10**20, 0, 0, 0], [0, 10**20, 1, 0], [0, 1, 10**20, 0], [0, 0, 0, 0]]
+    polynomial = spectrum.characteristic_polynomial(spark, matrix)
+    roots = spectrum.largest_roots(polynomial, 9, 3 * 10**20)
+    assert [r / 2**spectrum.PLACES - 10**20 for r in roots] == [0, 0, 0] and [(r >> spectrum.PLACES) - 10**20 for r in roots] == [1, 0, -1]
+    vectors = np.abs(spectrum.unit_vectors(matrix, roots))
+    assert np.allclose(vectors, [[0, 0.5**0.5, 0.5**0.5, 0], [1, 0, 0, 0], [0, 0.5**0.5, 0.5**0.5, 0]])
+    twice = spectrum.characteristic_polynomial(spark, [[5, 0, 0], [0, 5, 0], [0, 0, 2]])
+    assert twice == [-50, 45, -12, 1] and [r >> spectrum.PLACES for r in spectrum.largest_roots(twice, 3, 12)] == [5, 5, 2]
