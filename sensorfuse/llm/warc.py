@@ -4,8 +4,10 @@ Of pages with equal payloads, the one with the largest id is written as a respon
 the others as revisits that refer to it. Both carry the payload's digest and, in their
 HTTP headers, its length.
 
-Archives are read in splits, cut at every place that looks like the start of a record.
-Such places also occur inside payloads. Each one is therefore read as a candidate record,
+Archives are read once, in splits, and cut at every place that looks like the start of a
+record. The segments are kept in the shared folder, so that later steps see the same ones
+however Spark splits files by then. Such places also occur inside payloads. Each one is
+therefore read as a candidate record,
 whose ``Content-Length`` tells where its successor would start. From the start of a file,
 pointer jumping follows those links: each round joins every candidate to the successor of
 its successor, so the distance covered doubles, and a file of n records takes about log2(n)
@@ -82,25 +84,26 @@ def _header(text: Column | str, name: str) -> Column:
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     """The archives cut after each ``MAGIC``: ``file``, ``block`` (start of the split), ``place`` and ``value``.
 
-    Places ascend within a split. Reading the same files again gives the same places.
+    Places ascend within a split.
     """
-    return spark.read.option("lineSep", MAGIC).text(path).select(
+    segments = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"), "value",
     )
+    return materialise(segments, "warc_segments")
 
 
 def candidates(segments: DataFrame) -> DataFrame:
     """For each segment, where a record before it would start and where the next would follow.
 
     Adds ``start`` and ``next`` as offsets in the file, and drops the text. The text before
-    the first ``MAGIC`` of a file has a negative start.
+    the first ``MAGIC`` of a file has a negative start. A length too large for a file has no next.
     """
     head = F.substring_index("value", BLANK_LINE, 1)
     length = _header(head, "Content-Length").try_cast("long")
     sizes = segments.select(
         "file", "block", "place", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
-        F.when(length >= 0, len(MAGIC) + F.octet_length(head) + 2 * len(BLANK_LINE) + length).alias("record_size"),
+        F.when(length >= 0, F.try_add(len(MAGIC) + F.octet_length(head) + 2 * len(BLANK_LINE), length)).alias("record_size"),
     )
     # sizes add up within a split, and splits within a file
     in_block, in_file = Window.partitionBy("file", "block").orderBy("place"), Window.partitionBy("file").orderBy("block")
@@ -108,7 +111,7 @@ def candidates(segments: DataFrame) -> DataFrame:
     blocks = blocks.select("file", "block", (F.sum("held").over(in_file) - F.col("held")).alias("before"))
     placed = sizes.withColumn("within", F.sum("size").over(in_block) - F.col("size")).join(blocks, ["file", "block"])
     start = F.col("before") + F.col("within") - len(MAGIC)
-    return placed.select("file", "block", "place", start.alias("start"), (start + F.col("record_size")).alias("next"))
+    return placed.select("file", "block", "place", start.alias("start"), F.try_add(start, F.col("record_size")).alias("next"))
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -119,12 +122,10 @@ def reachable(links: DataFrame) -> DataFrame:
     """
     jumps = links.select("file", "start", "next").where("next is not null")
     reached = links.where("start = 0").select("file", "start")
-    found = [reached]
     while True:
         ahead = materialise(reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start")), "warc_chain")
         if ahead.isEmpty():
             return links.join(reached, ["file", "start"], "left_semi").select("file", "start")
-        found.append(ahead)
         reached = reached.union(ahead)
         onward = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("after"))
         jumps = materialise(jumps.join(onward, ["file", "next"]).select("file", "start", F.col("after").alias("next")), "warc_chain")
