@@ -56,7 +56,7 @@ class SplitTree:
         self.far = [np.full((len(s), len(s)), -np.inf) for s in self.splits]
 
     def _grow(self, rows: np.ndarray, leaf: float) -> int:
-        points = self._spread(rows) if len(rows) > leaf else []
+        points = self._spread(rows, min(SPLITS, 1 + int(len(rows) / leaf))) if len(rows) > leaf else []
         if len(points) < 2:
             self.leaves += 1
             return -self.leaves
@@ -68,10 +68,10 @@ class SplitTree:
         return node
 
     @staticmethod
-    def _spread(rows: np.ndarray) -> list[int]:
-        """Rows that are far from each other, each the farthest from those before."""
+    def _spread(rows: np.ndarray, number: int) -> list[int]:
+        """Up to ``number`` rows that are far from each other, each the farthest from those before."""
         points, gap = [0], distances(rows, rows[:1])[:, 0]
-        while len(points) < SPLITS and gap.max() > 0:
+        while len(points) < number and gap.max() > 0:
             points.append(int(gap.argmax()))
             gap = np.minimum(gap, distances(rows, rows[points[-1:]])[:, 0])
         return points
