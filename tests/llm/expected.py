@@ -63,7 +63,7 @@ class Benchmark:
                 if owners := self.windows.get(tuple(words[at : at + n])):
                     hit.update(range(at, at + n))
                     items |= owners
-        return len(words), len(hit), items
+        return len(words), len(hit), items - {None}
 
 
 def fingerprint(text):
