@@ -9,7 +9,7 @@ whole block. One Aho-Corasick automaton over the blocks of all items scans each
 document once. Where a block is found, document and item are compared on both sides of it, and
 the shared run counts if it is as long as a window. Word places map back to characters of the
 original text. The automaton reads words as numbers of a fixed count of digits, so no node has
-more than sixteen children, however many words the benchmark has.
+more than 64 children, however many words the benchmark has.
 
 A benchmark is sent to the tasks in parts of about ``PART`` characters, one after the other.
 Each Python worker builds a part's automaton once. With more than one part, the documents are
@@ -27,6 +27,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -39,14 +40,24 @@ WINDOW = 13
 # A document is contaminated when at least one word in this many is hit.
 HIT_SHARE = 20
 PART = 4_000_000
-# Stands for each digit of a word that no item has.
-UNKNOWN = "-"
+DIGITS = "".join(map(chr, range(48, 112)))
 
 RUNS = "n_words long, items array<long>, runs array<struct<first: long, last: long, start: long, end: long>>"
 _RUN = pa.struct([("first", pa.int64()), ("last", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 _RUNS_ARROW = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.int64())), ("runs", pa.list_(_RUN))])
 
 
+def digits_of(count: int) -> tuple[int, list[str]]:
+    """How many digits the numbers below ``count`` need, and those digits as characters."""
+    digits = 1
+    while len(DIGITS) ** digits < count:
+        digits += 1
+    codes = [""]
+    for _ in range(digits):
+        codes = [code + digit for code in codes[: -(-count // len(DIGITS)) or 1] for digit in DIGITS]
+    return digits, codes[:count]
+
+
 class WindowScanner:
     """Finds windows of items, given as (ids, text), in texts."""
 
@@ -60,8 +71,7 @@ class WindowScanner:
             owners[words].update(ids)
         owners.pop((), None)
         self.items = [(words, ids, min(window, len(words))) for words, ids in owners.items()]
-        self.digits = len(f"{len(numbers):x}")
-        self.codes = {word: f"{n:0{self.digits}x}" for word, n in numbers.items()}
+        self.digits, self.codes = digits_of(len(numbers))
         self.numbers = numbers
         blocks = defaultdict(list)
         for item, (words, _, least) in enumerate(self.items):
@@ -70,19 +80,28 @@ class WindowScanner:
                 blocks[words[at : at + size]].append((item, at))
         self.automaton = ahocorasick.Automaton()
         for words, places in blocks.items():
-            self.automaton.add_word("".join(f"{n:0{self.digits}x}" for n in words), (len(words), places))
+            self.automaton.add_word("".join([self.codes[n] for n in words]), (len(words), places))
+        self.shortest = min(map(len, blocks), default=0)
         if blocks:
             self.automaton.make_automaton()
 
+    def _blocks(self, numbers: list[int]) -> Iterator[tuple[int, tuple]]:
+        """Blocks in a text, with their last digit's place; only runs of known words can hold one."""
+        if not self.shortest:
+            return
+        known = np.array([-1, *numbers, -1]) >= 0
+        edges = np.flatnonzero(known[1:] != known[:-1]).reshape(-1, 2)
+        for first, end in edges[edges[:, 1] - edges[:, 0] >= self.shortest].tolist():
+            coded = "".join([self.codes[n] for n in numbers[first:end]])
+            for last, found in self.automaton.iter(coded):
+                yield last + first * self.digits, found
+
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[int]]:
         """Words in ``text``, merged ranges of hit words (end exclusive), and the ids of the items found."""
-        coded, numbers, unknown = [], [], UNKNOWN * self.digits
-        for block in word_blocks(text):
-            coded.append("".join([self.codes.get(w, unknown) for w in block]))
-            numbers += [self.numbers.get(w, -1) for w in block]
+        numbers = [self.numbers.get(w, -1) for block in word_blocks(text) for w in block]
         ranges, ids = [], set()
         compared: dict[tuple[int, int], int] = {}  # how far each item was compared, by its shift against the text
-        for last, (size, places) in self.automaton.iter("".join(coded)) if self.items else ():
+        for last, (size, places) in self._blocks(numbers):
             end, rest = divmod(last + 1, self.digits)
             if rest:  # digits of neighbouring words
                 continue
