@@ -24,7 +24,7 @@ from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.llm.tables import materialise, python_workers
@@ -151,7 +151,7 @@ def _without_repeats(min_words: int):
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All columns of ``docs``, with repeated passages gone from ``text``.
 
-    ``removed`` is added: the character ranges of the original text that went.
+    ``removed`` is added, or replaced: the character ranges of the original text that went.
     """
     python_workers(docs.sparkSession)
     digests = passage_digests(docs, min_words)
@@ -160,11 +160,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     before = digests.join(shared, "digest").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("digest").alias("held"))
     before = materialise(before, "shared_passages").withColumnsRenamed({"doc_id": "holder", "held": "digests"})
     rows = docs.select(F.struct("*").alias("row")).join(before, F.col("row.doc_id") == F.col("holder"), "left")
-    cleaned = rows.select("row", _without_repeats(min_words)("row.text", "digests").alias("cleaned"))
+    text = F.when(F.col("row.doc_id").isNotNull(), F.col("row.text"))
+    cleaned = rows.select("row", _without_repeats(min_words)(text, F.col("digests")).alias("cleaned"))
+    kept = F.when(F.col("row.doc_id").isNull(), F.col("row.text")).otherwise(F.col("cleaned.text")).alias("text")
     return cleaned.select(
-        *(_pick(c) for c in docs.columns), F.col("cleaned.removed").alias("removed")
+        *(kept if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed"), F.col("cleaned.removed").alias("removed")
     )
-
-
-def _pick(name: str) -> Column:
-    return F.col("cleaned.text") if name == "text" else F.col("row")[name].alias(name)

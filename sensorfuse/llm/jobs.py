@@ -7,7 +7,7 @@ table with its production settings and returns the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorfuse.llm import chunks, decontamination, licenses, lines, packing, secrets, simhash, topk, toxicity, urls, warc, whitening
@@ -40,15 +40,20 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge_urls(pages, spark.range(1).select(rules)).drop("url")
 
 
-def secret_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's secrets: counts per kind, their places, and a digest of the places."""
-    found = secrets.find_secrets(read(spark, root, "documents"), "doc_id", work_dir(spark, "secret_ledger"))
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = [
-        (F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secrets.RULES
-    ]
-    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+def secret_findings(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Each document's secrets: counts of the general kinds, a digest of their places, and all places.
+
+    ``ledger`` is the path of the scans done so far, which this run extends. Without one, all texts are scanned.
+    """
+    found = secrets.find_secrets(read(spark, root, "documents"), "doc_id", ledger or work_dir(spark, "secret_ledger"))
+    general = [r.kind for r in secrets.GENERAL_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in general]
+    base = listed(F.filter("spans", lambda s: s["kind"].isin(general)))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +103,7 @@ def license_findings(spark: SparkSession, root: str) -> DataFrame:
     """Each document's licence phrases, and the licences whose notices it holds."""
     found = licenses.scan_licenses(read(spark, root, "documents"))
 
-    def listed(labels):
+    def listed(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
     return found.select(

@@ -42,11 +42,22 @@ class Rule:
         return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
 
 
-RULES = (
+# Credentials by the form in which texts state them.
+GENERAL_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+# Credentials whose own form tells what they open.
+TYPED_RULES = (
+    Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}", 0, 40),
+    Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}", 0, 15),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}", 0, 39),
+    Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}", 0, 24),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 27),
+)
+RULES = GENERAL_RULES + TYPED_RULES
 
 
 def blob_id(text: Column | str) -> Column:

@@ -83,6 +83,7 @@ class LinearModel:
             at = np.minimum(np.searchsorted(self.terms, bags.term), len(self.terms) - 1)
             known = self.terms[at] == bags.term
             score += np.bincount(bags.owner[known], self.weights[at[known]], minlength=bags.size)
+        if self.earlier is not None:
             score += earlier @ self.earlier
         return _probability(score)
 

@@ -22,6 +22,7 @@ ignored.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 
 from sensorfuse.llm.tables import materialise
 
-# Constants of this size still travel well with every task.
-MOST_FILTER_BITS = 1 << 28
 MOST_HASHES = 24
+# Keys of one cascade, whose filters travel with every task; longer lists get several, used one after the other.
+CASCADE_KEYS = 4_000_000
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
@@ -64,8 +65,6 @@ class BloomFilter:
         """A filter over ``number`` rows of ``key`` that lets through about a given share of others."""
         hashes = min(MOST_HASHES, max(1, math.ceil(-math.log2(share_passed))))
         bits = 64 * math.ceil(max(1, number) * hashes / math.log(2) / 64)
-        if bits > MOST_FILTER_BITS:
-            raise ValueError(f"a filter of {bits} bits for {number} keys; judge by parts of the list")
         places = keys.select(F.explode(F.array(*cls.places(F.col("key"), bits, hashes, seed))).alias("place"))
         one = F.expr("shiftleft(1L, cast(place % 64 as int))")
         words = places.groupBy((F.col("place") / 64).cast("int").alias("word")).agg(F.bit_or(one).alias("ones"))
@@ -121,26 +120,39 @@ def _keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
     ))))
 
 
+def _listed_by(cascade: FilterCascade, part: int, parts: int) -> Callable[[Column], Column]:
+    """Whether a possible rule belongs to a part of the list and is in it."""
+
+    def listed(rule: Column) -> Column:
+        key = F.concat(rule["verdict"], F.lit(" "), rule["rule"])
+        return (F.pmod(F.xxhash64(key), F.lit(parts)) == part) & cascade.lists(key)
+
+    return listed
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages, by ``rules`` (``rule``, ``verdict``).
 
-    Rules are written as host and path start, like ``example.org/en/``.
+    Rules are written as host and path start, like ``example.org/en/``. Columns of the added
+    names are replaced.
     """
     rules = rules.where("rule is not null")
     host = F.substring_index("rule", "/", 1)
     shapes = rules.select(F.size(F.split(host, r"\.")), F.length("rule") - F.length(host)).distinct().collect()
     host, path = host_and_path(url)
-    pages = pages.withColumns({"host": host, "path": path})
-    if not shapes:
-        return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
-    keys = _keys(F.col("host"), F.col("path"), sorted(tuple(s) for s in shapes))
+    found = "length int, verdict string, rule string"
+    judged = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"), F.lit(None).cast(f"struct<{found}>").alias("longest"))
+    keys = _keys(F.col("host"), F.col("path"), sorted(tuple(s) for s in shapes)) if shapes else None
     key = F.concat("verdict", F.lit(" "), "rule")
-    universe = pages.select(F.inline(keys)).select(key.alias("key"))
-    cascade = FilterCascade(rules.select(key.alias("key")), universe, 2 * len(shapes) * pages.count())
-    listed = F.filter(keys, lambda k: cascade.lists(F.concat(k["verdict"], F.lit(" "), k["rule"])))
-    judged = pages.withColumn("longest", F.array_max(listed))
+    parts = math.ceil(rules.count() / CASCADE_KEYS)
+    for part in range(parts):
+        own = F.pmod(F.xxhash64("key"), F.lit(parts)) == part
+        universe = judged.select(F.inline(keys)).select(key.alias("key")).where(own)
+        cascade = FilterCascade(rules.select(key.alias("key")).where(own), universe, 2 * len(shapes) * pages.count())
+        judged = judged.withColumn("longest", F.greatest("longest", F.array_max(F.filter(keys, _listed_by(cascade, part, parts)))))
+        if parts > 1:  # so that one plan never holds the filters of several parts
+            judged = materialise(judged, "judged_urls")
     return judged.select(
-        *(F.col(c) for c in pages.columns),
-        F.col("longest.rule").alias("rule"),
-        F.coalesce("longest.verdict", F.lit("allow")).alias("verdict"),
+        *(F.col("page")[c].alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")),
+        "host", "path", F.col("longest.rule").alias("rule"), F.coalesce("longest.verdict", F.lit("allow")).alias("verdict"),
     )

@@ -30,6 +30,12 @@ SECRETS = [
     ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 0, 20),
     ("hex", r"[0-9a-f]+", 0, 0, 24),
+    ("github", r"gh[oprsu]_[A-Za-z0-9]+", 0, 0, 40),
+    ("slack", r"xox[abeprs]-[A-Za-z0-9-]+", 0, 0, 15),
+    ("google", r"AIza[A-Za-z0-9_-]{35}", 0, 0, 39),
+    ("stripe", r"[rs]k_live_[A-Za-z0-9]+", 0, 0, 24),
+    ("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0, 30),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", re.A, 0, 27),
 ]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorfuse.llm import negatives, spectrum, vectors, whitening
+from sensorfuse.llm import negatives, spectrum, topk, vectors, whitening
 from tests.llm import expected
 
 ODD = [(500, 1, None), (550, 1, [1.0, None]), (551, 2, [float("nan")] * 4), (552, 2, [float("inf")] * 4), (600, None, [0.1] * 4), (650, 3, [0.5]), (651, 3, [])]
@@ -86,3 +86,28 @@ def test_spectrum_of_repeated_and_close_roots(spark):
     assert np.allclose(vectors, [[0, 0.5**0.5, 0.5**0.5, 0], [1, 0, 0, 0], [0, 0.5**0.5, 0.5**0.5, 0]])
     twice = spectrum.characteristic_polynomial(spark, [[5, 0, 0], [0, 5, 0], [0, 0, 2]])
     assert twice == [-50, 45, -12, 1] and [r >> spectrum.PLACES for r in spectrum.largest_roots(twice, 3, 12)] == [5, 5, 2]
+
+
+@pytest.mark.parametrize("block", [20, 10_000])
+def test_exact_top_k(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    monkeypatch.setattr(topk, "STEP", 4)
+    draw = np.random.default_rng(5)
+    given = [(i, [float(x) for x in draw.normal(size=8)]) for i in range(90)]
+    given += [(90 + i, given[0][1]) for i in range(9)] + [(100, None), (101, [1.0, None]), (102, [float("nan")] * 8), (103, [float("inf")] * 8), (120, [0.5])]
+    rows = spark.createDataFrame(given, "vec_id long, embedding array<float>")
+    single = [(i, v and [None if x is None else float(np.float32(x)) for x in v]) for i, v in given]
+    got = topk.exact_top_k(rows, F.col("vec_id") % 20 == 0, 7, 64)
+    assert sorted(map(tuple, got.collect())) == expected.nearest(single, lambda i: i % 20 == 0, 7, 64)
+    assert topk.exact_top_k(rows.limit(0), F.col("vec_id") % 20 == 0, 7, 64).count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 4])
+def test_exact_top_k_with_far_outliers(spark, monkeypatch, width):
+    monkeypatch.setattr(vectors, "BLOCK", 30)
+    monkeypatch.setattr(topk, "STEP", 2)
+    draw = np.random.default_rng(width)
+    given = [(i, [float(x) * (1e5 if i % 9 == 0 else 1) for x in draw.normal(size=width)]) for i in range(200)]
+    rows = spark.createDataFrame(given, "vec_id long, embedding array<double>")
+    got = topk.exact_top_k(rows, F.col("vec_id") % 5 == 0, 3, 64)
+    assert sorted(map(tuple, got.collect())) == expected.nearest(given, lambda i: i % 5 == 0, 3, 64)
