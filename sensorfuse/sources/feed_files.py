@@ -2,7 +2,7 @@
 
 Files lie at ``<root>/<site>/raw/<file>.jsonl``; the start of the file name tells the feed.
 Lines end in LF or CRLF and are numbered from 1, blank ones included. Large files are read
-in splits; line numbers come from each split's number of lines.
+in splits, once; line numbers come from each split's number of lines.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sensorfuse.functions.stats import nan_to_null
 from sensorfuse.functions.text import folder_site
 from sensorfuse.functions.timefn import parse_utc
-from sensorfuse.session import prepare, ship_package
+from sensorfuse.session import prepare, ship_package, work_dir
 from sensorfuse.sources import schemas
 
 FEEDS = {"pm_sensor_raw": "pm", "weather_sensor_raw": "weather", "image_manifest": "image"}
@@ -61,10 +61,16 @@ def broken_files(files: DataFrame) -> DataFrame:
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of all feed files below ``root``; a malformed line or time fails the job."""
     prepare(spark)
+    # Spark gives paths percent-encoded, but for plus signs, which decoding would turn into blanks
+    path = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B")))
     lines = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/raw/*.jsonl").select(
-        F.substring_index("_metadata.file_path", "/", -3).alias("source_path"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+        path.alias("source_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
     )
+    # kept, so that counting and reading see the same splits
+    kept = work_dir(spark, "feed_lines")
+    lines.write.parquet(kept)
+    lines = spark.read.schema(lines.schema).parquet(kept)
     in_block, in_file = Window.partitionBy("source_path", "block").orderBy("place"), Window.partitionBy("source_path").orderBy("block")
     blocks = lines.groupBy("source_path", "block").agg(F.count("*").alias("held"))
     blocks = blocks.select("source_path", "block", (F.sum("held").over(in_file) - F.col("held")).alias("before"))

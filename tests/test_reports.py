@@ -46,7 +46,7 @@ BROKEN = ['{"a": 1', '{"a": 1}{"b": 2}', "{'a': 1}", "[1]", "x {}"]
 
 @pytest.mark.parametrize("split", ["128m", "40"])
 def test_feed_files(spark, tmp_path, split):
-    folder = tmp_path / "site_a" / "raw"
+    folder = tmp_path / "Büro 1+a%" / "raw"
     folder.mkdir(parents=True)
     (folder / "pm_sensor_raw_1.jsonl").write_bytes("\r\n".join(LINES).encode())
     (folder / "weather_sensor_raw_1.jsonl").write_bytes(b"")
@@ -54,8 +54,8 @@ def test_feed_files(spark, tmp_path, split):
     try:
         got = feed_files.read_feed_files(spark, str(tmp_path)).orderBy("line_no").collect()
         assert [(r.source_path, r.line_no, r.site_id, r.feed, r.event_id, r.pm25_ug_m3, r.pm10_ug_m3, str(r.timestamp_utc)) for r in got] == [
-            ("site_a/raw/pm_sensor_raw_1.jsonl", 1, "site_a", "pm", "é\n", None, 3.0, "2026-03-01 00:00:00"),
-            ("site_a/raw/pm_sensor_raw_1.jsonl", 4, "site_a", "pm", "b", None, None, "None"),
+            ("Büro 1+a%/raw/pm_sensor_raw_1.jsonl", 1, "Büro 1+a%", "pm", "é\n", None, 3.0, "2026-03-01 00:00:00"),
+            ("Büro 1+a%/raw/pm_sensor_raw_1.jsonl", 4, "Büro 1+a%", "pm", "b", None, None, "None"),
         ]
         for i, line in enumerate(BROKEN):
             (folder / "pm_sensor_raw_2.jsonl").write_text(line)
