@@ -20,13 +20,13 @@ def python_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
 
 
-def materialise(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def materialise(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` to the shared folder and read it back; ``zstd`` suits whole texts.
 
     Later steps then survive lost executors without repeating the work, and Spark
     knows the table's real size when it plans joins with it.
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

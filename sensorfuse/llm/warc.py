@@ -90,7 +90,7 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"), "value",
     )
-    return materialise(segments, "warc_segments")
+    return materialise(segments, "warc_segments", "zstd")
 
 
 def candidates(segments: DataFrame) -> DataFrame:
