@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfuse.operators import analytics, fusion, images, logs, quality, registry, series, uploads
+from sensorfuse.operators import analytics, changes, forecast, fusion, images, logs, neighbours, outages, quality, registry, series, templates, uploads
 from sensorfuse.plans import landing, refresh
 from sensorfuse.session import prepare, work_dir
 from sensorfuse.sources import feed_files, schemas
@@ -434,3 +434,57 @@ def refresh_incremental(spark: SparkSession, root: str, out: str | None = None)
 def upload_change_log(spark: SparkSession, root: str) -> DataFrame:
     """For each upload, the fused hours whose values it changed, before and after."""
     return uploads.upload_change_log(*feeds(spark, root, strict=False), read_table(spark, root, "uploads"))
+
+
+# ---- forecasts, estimates and explanations ----------------------------------------------------
+
+DEFAULT_FORECAST_START = "2026-06-01 00:00:00"
+
+
+def forecast_next_hour_pm25(spark: SparkSession, root: str, since: str = DEFAULT_FORECAST_START) -> DataFrame:
+    """Each site's PM2.5 mean one hour ahead, learnt from the hours before ``since``."""
+    return forecast.forecast_next_hour_pm25(fused_hourly(spark, root), since)
+
+
+def sensor_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Spells of steady offset per PM sensor, which date knocks, cleanings and swaps."""
+    return changes.sensor_change_points(sensor_drift_report(spark, root))
+
+
+def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
+    """The kinds of message in the capture logs, with variable parts masked."""
+    return templates.log_message_templates(parse_capture_logs(spark, root))
+
+
+def estimate_missing_hours(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 means of hours that a site missed, estimated from the nearest sites that measured."""
+    return neighbours.estimate_missing_hours(fused_hourly(spark, root), read_table(spark, root, "sites"))
+
+
+def regional_smog_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of polluted hours that spread over nearby sites."""
+    return neighbours.regional_smog_episodes(fused_hourly(spark, root), read_table(spark, root, "sites"))
+
+
+def explain_site_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each site outage with the log errors and restarts around it, and the sites that fell silent with it."""
+    return outages.explain_site_outages(site_outages(spark, root), parse_capture_logs(spark, root))
+
+
+def image_air_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Particulate level and humidity around the moment each stored picture was taken."""
+    f = raw_feeds(spark, root)
+    return images.image_air_labels(f["image"], read_table(spark, root, "image_files"), f["pm"], f["weather"])
+
+
+def limit_compliance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Days over the PM2.5 limit per partner site and local month."""
+    prepare(spark)
+    return analytics.limit_compliance_report(read_table(spark, root, "partner_pm_readings"), read_table(spark, root, "partner_sites"))
+
+
+def salvage_damaged_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every complete reading of unchecked raw feed files; the rest of their text goes to a quarantine table."""
+    prepare(spark)
+    out = out or work_dir(spark, "salvage")
+    return feed_files.salvage_files(read_table(spark, root, "unchecked_feed_files"), f"{out}/readings", f"{out}/quarantine")

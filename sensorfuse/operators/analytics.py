@@ -295,6 +295,25 @@ def site_comparison_pivot(hourly: DataFrame, sites: list[str]) -> DataFrame:
     return hourly.groupBy("window_start_utc").pivot("site_id", sites).agg(F.first("pm25_mean_ug_m3"))
 
 
+def limit_compliance_report(pm: DataFrame, zones: DataFrame, limit: float = 60.0, least_share: float = 0.75) -> DataFrame:
+    """Days over the daily PM2.5 limit per site and local month, in each site's own time zone (``zones``).
+
+    Quarter-hours with a mean are counted against those the local day really has, so days on
+    which clocks change are judged by their own length.
+    """
+    quarters = timed_pm(pm).where("pm25 is not null").groupBy("site_id", window_start("ts", 15).alias("quarter")).agg(F.avg("pm25").alias("mean"))
+    local = quarters.join(zones.select("site_id", "time_zone"), "site_id").withColumn("day", F.to_date(F.from_utc_timestamp("quarter", F.col("time_zone"))))
+    days = local.groupBy("site_id", "time_zone", "day").agg(F.count("*").alias("held"), F.avg("mean").alias("mean"))
+    begin, end = (F.unix_seconds(F.to_utc_timestamp(day.cast("timestamp"), F.col("time_zone"))) for day in (F.col("day"), F.date_add("day", 1)))
+    mean = F.when(F.col("held") >= least_share * (end - begin) / 900, F.col("mean"))
+    days = days.withColumn("mean", mean)
+    worst = F.max(F.when(F.col("mean").isNotNull(), F.struct("mean", (-F.unix_date("day")).alias("earlier"), "day")))
+    return days.groupBy("site_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count("mean").alias("valid_days"), F.count(F.when(F.col("mean") > limit, 1)).alias("days_over"),
+        F.avg("mean").alias("month_mean"), worst.alias("worst"),
+    ).select("site_id", "month", "valid_days", "days_over", "month_mean", F.col("worst.day").alias("worst_date"), F.col("worst.mean").alias("worst_mean"))
+
+
 # ---- DuckDB statements restating the results above ------------------------------------
 
 _USABLE = "CASE WHEN {good} AND NOT isnan({v}) AND {v} >= 0 AND {v} < 999.9 THEN {v} END"

@@ -7,12 +7,14 @@ can broadcast a side only when its runtime size is small).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorfuse.functions import sqltext as q
+from sensorfuse.functions.stats import nan_to_null
 from sensorfuse.functions.text import folder_site, is_good_status, resolve_path
 from sensorfuse.functions.timefn import is_daytime, local_date, local_hour, local_wall_time, parse_utc
+from sensorfuse.operators.analytics import timed_pm
 
 # Root of the image store as the file listing names it.
 DEFAULT_IMAGE_ROOT = "file:/srv/fieldlab"
@@ -35,6 +37,40 @@ def link_image_files(manifest: DataFrame, files: DataFrame, root: str = DEFAULT_
     )
 
 
+def image_air_labels(manifest: DataFrame, files: DataFrame, pm: DataFrame, weather: DataFrame, minutes: int = 5,
+                     root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
+    """Mean PM2.5 and nearest humidity within ``minutes`` of each stored picture that a good capture refers to.
+
+    Pictures and readings meet by site and by time slots of that length, so a picture is
+    compared with the readings of three slots only.
+    """
+    captures = manifest.where(is_good_status("capture_status")).select(
+        resolve_path(root, "relative_path").alias("path"), parse_utc("timestamp_utc").alias("taken_utc"),
+        "source_path", "line_no", folder_site("source_path").alias("site_id"), "image_id",
+    ).where("path is not null and taken_utc is not null")
+    first = captures.groupBy("path").agg(F.min(F.struct("taken_utc", "source_path", "line_no", "site_id", "image_id")).alias("first"))
+    pictures = first.join(files.where("length > 0").select("path"), "path").select("path", "first.site_id", "first.image_id", "first.taken_utc")
+    width = minutes * 60_000_000
+
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(width))
+
+    around = pictures.select("path", "site_id", "taken_utc", F.explode(F.sequence(slot("taken_utc") - 1, slot("taken_utc") + 1)).alias("slot"))
+    apart = F.abs(F.unix_micros("ts") - F.unix_micros("taken_utc"))
+
+    def near(readings: DataFrame) -> DataFrame:
+        return around.join(readings.withColumn("slot", slot("ts")), ["site_id", "slot"]).withColumn("apart", apart).where(F.col("apart") <= width)
+
+    particles = near(timed_pm(pm).where("pm25 is not null")).groupBy("path").agg(F.count("*").alias("pm25_n"), F.avg("pm25").alias("pm25_mean_ug_m3"))
+    moist = weather.where(is_good_status("sensor_status") & nan_to_null("humidity_pct").isNotNull()).select(
+        folder_site("source_path").alias("site_id"), parse_utc("timestamp_utc").alias("ts"), "source_path", "line_no", "humidity_pct")
+    nearest = near(moist).groupBy("path").agg(F.min(F.struct("apart", "ts", "source_path", "line_no", "humidity_pct")).alias("nearest"))
+    return pictures.join(particles, "path", "left").join(nearest, "path", "left").select(
+        "path", "site_id", "image_id", "taken_utc", F.coalesce("pm25_n", F.lit(0)).alias("pm25_n"), "pm25_mean_ug_m3",
+        F.col("nearest.humidity_pct").alias("humidity_pct"),
+    )
+
+
 def orphan_image_files(manifest: DataFrame, files: DataFrame, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
     refs = resolve_image_paths(manifest, root).select(F.col("resolved_path").alias("path")).where(F.col("path").isNotNull())
     prefix = root.rstrip("/") + "/"

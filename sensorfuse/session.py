@@ -14,7 +14,7 @@ import tempfile
 import uuid
 
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -56,6 +56,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/sensorfuse/{job}/{uuid.uuid4().hex}"
 
 
+def kept(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that its users share one run of the work."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can reach."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

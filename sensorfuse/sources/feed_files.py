@@ -8,16 +8,18 @@ in splits, once; line numbers come from each split's number of lines.
 from __future__ import annotations
 
 import json
+import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from sensorfuse.functions.stats import nan_to_null
 from sensorfuse.functions.text import folder_site
 from sensorfuse.functions.timefn import parse_utc
-from sensorfuse.session import prepare, ship_package, work_dir
+from sensorfuse.session import kept, prepare, ship_package
 from sensorfuse.sources import schemas
 
 FEEDS = {"pm_sensor_raw": "pm", "weather_sensor_raw": "weather", "image_manifest": "image"}
@@ -37,6 +39,14 @@ def is_object(line: str) -> bool | None:
         return False
 
 
+def _feed(path: str) -> Column:
+    """The feed that a file's name tells."""
+    name, feed = F.substring_index(path, "/", -1), F.lit(None).cast("string")
+    for start, kind in FEEDS.items():
+        feed = F.when(name.startswith(start), kind).otherwise(feed)
+    return feed
+
+
 def _checked(lines: DataFrame) -> DataFrame:
     """Add ``sound`` to rows with a ``line``, and drop blank lines' text."""
     ship_package(lines.sparkSession)
@@ -67,10 +77,7 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
         path.alias("source_path"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
     )
-    # kept, so that counting and reading see the same splits
-    kept = work_dir(spark, "feed_lines")
-    lines.write.parquet(kept)
-    lines = spark.read.schema(lines.schema).parquet(kept)
+    lines = kept(lines, "feed_lines")  # so that counting and reading see the same splits
     in_block, in_file = Window.partitionBy("source_path", "block").orderBy("place"), Window.partitionBy("source_path").orderBy("block")
     blocks = lines.groupBy("source_path", "block").agg(F.count("*").alias("held"))
     blocks = blocks.select("source_path", "block", (F.sum("held").over(in_file) - F.col("held")).alias("before"))
@@ -79,12 +86,78 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     where = F.concat_ws(":", "source_path", "line_no")
     line = F.when(F.col("sound"), F.col("line")).otherwise(F.raise_error(F.concat(F.lit("not one JSON object: "), where)))
     schema = T.StructType([T.StructField(c, FIELDS[c]) for c in COLUMNS])
-    name, feed = F.substring_index("source_path", "/", -1), F.lit(None).cast("string")
-    for start, kind in FEEDS.items():
-        feed = F.when(name.startswith(start), kind).otherwise(feed)
-    rows = rows.select("source_path", "line_no", folder_site("source_path").alias("site_id"), feed.alias("feed"),
+    rows = rows.select("source_path", "line_no", folder_site("source_path").alias("site_id"), _feed("source_path").alias("feed"),
                        F.from_json(line, schema, {"mode": "FAILFAST"}).alias("row"))
     values = {"timestamp_utc": parse_utc(F.col("row.timestamp_utc"), strict=True)}
     return rows.select("source_path", "line_no", "site_id", "feed", *(
         values.get(c, nan_to_null(F.col(f"row.{c}")) if FIELDS[c] == T.DoubleType() else F.col(f"row.{c}")).alias(c) for c in COLUMNS
     ))
+
+
+SALVAGED = [c for c in COLUMNS if c not in ("timestamp_local", "filename", "width_px", "height_px")]
+_PARTS = T.StructType([
+    T.StructField("readings", T.ArrayType(T.StructType([T.StructField(c, FIELDS[c]) for c in SALVAGED]))),
+    T.StructField("rest", T.StringType()),
+])
+_DECODER = json.JSONDecoder()
+
+
+def _as_field(value: object, kind: T.DataType) -> object:
+    """A JSON value as a column of the given type; null where it is of another kind."""
+    if kind == T.DoubleType():
+        is_number = isinstance(value, int | float) and not isinstance(value, bool)
+        try:
+            return float(value) if is_number and not math.isnan(value) else None
+        except OverflowError:
+            return None
+    # a lone half of an escaped character pair has no UTF-8 form
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+
+def complete_readings(line: str) -> tuple[list[dict], str]:
+    """The readings in a line, from the left, and the text around them.
+
+    A reading is a complete JSON object with a ``device_id`` among its own keys.
+    """
+    found, rest, at, start = [], [], 0, line.find("{")
+    while start >= 0:
+        try:
+            value, end = _DECODER.raw_decode(line, start)
+        except (ValueError, RecursionError):
+            value, end = None, start
+        if isinstance(value, dict) and "device_id" in value:
+            found.append(value)
+            rest.append(line[at:start])
+            at = end
+            start = line.find("{", end)
+        else:
+            start = line.find("{", start + 1)
+    return found, " ".join(t for t in (part.strip() for part in [*rest, line[at:]]) if t)
+
+
+def salvage_files(files: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
+    """Recover every complete reading from raw files (``path``, ``content``), damaged ones included.
+
+    Readings go to one table, and whatever else the lines hold to another, with path and line
+    number. Returns the readings.
+    """
+    spark = files.sparkSession
+    ship_package(spark)
+
+    @F.arrow_udf(_PARTS)
+    def parts(lines: pa.Array) -> pa.Array:
+        rows = []
+        for line in lines.to_pylist():
+            found, rest = complete_readings(line)
+            rows.append({"readings": [{c: _as_field(r.get(c), FIELDS[c]) for c in SALVAGED} for r in found], "rest": rest})
+        return pa.array(rows, to_arrow_type(_PARTS))
+
+    lines = files.select("path", F.posexplode(F.split("content", "\n")).alias("place", "line"))
+    read = kept(lines.select("path", (F.col("place") + 1).cast("long").alias("line_no"), parts("line").alias("parts")), "salvage")
+    read.where("parts.rest != ''").select("path", "line_no", F.col("parts.rest").alias("text")).write.mode("overwrite").parquet(quarantine_path)
+    rows = read.select("path", "line_no", F.posexplode("parts.readings").alias("part", "row"))
+    rows.select(
+        "path", "line_no", (F.col("part") + 1).alias("part_no"), folder_site("path").alias("site_id"), _feed("path").alias("feed"),
+        *((parse_utc("row.timestamp_utc") if c == "timestamp_utc" else F.col(f"row.{c}")).alias(c) for c in SALVAGED),
+    ).write.mode("overwrite").parquet(readings_path)
+    return spark.read.parquet(readings_path)

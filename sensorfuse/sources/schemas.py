@@ -56,7 +56,11 @@ DEVICES = _struct(
 COLOCATED = _struct(*PM_FIELDS, ("source_path", _S), ("line_no", _L))
 UNCHECKED_FILES = _struct(("path", _S), ("content", _S))
 
+PARTNER_SITES = _struct(("site_id", _S), ("time_zone", _S))
+
 TABLES = {
+    "partner_pm_readings": COLOCATED,
+    "partner_sites": PARTNER_SITES,
     "colocated_pm_readings": COLOCATED,
     "unchecked_feed_files": UNCHECKED_FILES,
     "pm_readings": PM,
