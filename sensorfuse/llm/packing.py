@@ -154,7 +154,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = [b for b in batches if b.num_rows]
         if group:
-            table = pa.Table.from_batches(group)
+            # pieces of one length are placed in a fixed order, so that a repeated run gives the same sequences
+            table = pa.Table.from_batches(group).sort_by([(c, "ascending") for c in ("doc_id", "start", "ids_crc32")])
             bins, offsets = first_fit_decreasing(table.column("length").to_numpy(), sequence_length)
             ids = bins + (TaskContext.get().partitionId() << 32)
             table = table.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
