@@ -17,15 +17,15 @@ from sensorfuse.operators import analytics, changes, forecast, fusion, images, l
 from sensorfuse.plans import landing, refresh
 from sensorfuse.session import prepare, work_dir
 from sensorfuse.sources import feed_files, schemas
-from sensorfuse.sources.tables import read_table, typed_feed
+from sensorfuse.sources.tables import near_month, read_table, typed_feed
 
 
-def feeds(spark: SparkSession, root: str, strict: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three raw feeds, typed: folder site, parsed UTC time, NaN as null."""
+def feeds(spark: SparkSession, root: str, strict: bool = True, month: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three raw feeds, typed: folder site, parsed UTC time, NaN as null; only rows near ``month``, if given."""
     prepare(spark)
-    pm = typed_feed(read_table(spark, root, "pm_readings"), schemas.PM_VALUES, strict)
-    wx = typed_feed(read_table(spark, root, "weather_readings"), schemas.WEATHER_VALUES, strict)
-    im = typed_feed(read_table(spark, root, "image_manifest"), (), strict)
+    values = {"pm_readings": schemas.PM_VALUES, "weather_readings": schemas.WEATHER_VALUES, "image_manifest": ()}
+    raw = {name: read_table(spark, root, name) for name in values}
+    pm, wx, im = (typed_feed(near_month(df, month) if month else df, values[name], strict) for name, df in raw.items())
     return pm, wx, im
 
 
@@ -407,7 +407,7 @@ def fuse_all(spark: SparkSession, root: str, out: str | None = None) -> DataFram
 def refresh_month(spark: SparkSession, root: str, month: str = DEFAULT_REFRESH_MONTH, out: str | None = None) -> DataFrame:
     """Rebuild both grains for one UTC month and replace only that month's partitions."""
     out = out or work_dir(spark, "fused")
-    return refresh.refresh_month(*feeds(spark, root), month, out)
+    return refresh.refresh_month(*feeds(spark, root, month=month), month, out)
 
 
 def refresh_site(spark: SparkSession, root: str, site: str | None = None, out: str | None = None) -> DataFrame:

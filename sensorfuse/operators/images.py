@@ -81,12 +81,12 @@ def orphan_image_files(manifest: DataFrame, files: DataFrame, root: str = DEFAUL
 
 
 def image_inventory_daily(manifest: DataFrame, files: DataFrame, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
-    linked = link_image_files(manifest, files, root).select("source_path", "line_no", "file_exists", "length_bytes")
     rows = manifest.select(
-        "source_path", "line_no", folder_site("source_path").alias("site_id"),
-        parse_utc("timestamp_utc").alias("ts"), is_good_status("capture_status").alias("ok"),
+        folder_site("source_path").alias("site_id"), parse_utc("timestamp_utc").alias("ts"),
+        is_good_status("capture_status").alias("ok"), resolve_path(root, "relative_path").alias("path"),
     ).where(F.col("ts").isNotNull())
-    j = rows.join(linked, ["source_path", "line_no"], "left")
+    listed = files.select("path", F.col("length").alias("length_bytes"), F.lit(True).alias("file_exists"))
+    j = rows.where("path is not null").join(listed, "path", "left").unionByName(rows.where("path is null"), allowMissingColumns=True)
     return j.groupBy("site_id", local_date("ts").alias("local_date")).agg(
         F.count(F.lit(1)).alias("captures"), F.count(F.when(F.col("ok"), 1)).alias("ok_captures"),
         F.count(F.when(F.col("file_exists"), 1)).alias("with_file"),

@@ -83,8 +83,10 @@ def validate_rows(raw: DataFrame, feed: str) -> DataFrame:
 
 def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write accepted rows to the clean table and rejected rows, with reasons, to quarantine."""
+    validated = validated.persist()
     validated.where("accepted").write.mode("append").parquet(clean_path)
     validated.where("NOT accepted").write.mode("append").parquet(quarantine_path)
+    validated.unpersist()
 
 
 def _tagged(raw: DataFrame, feed: str) -> DataFrame:

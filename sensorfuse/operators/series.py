@@ -83,14 +83,16 @@ def fill_5min_gaps(fused5: DataFrame, max_run: int = 3) -> DataFrame:
     decimals and rounded half to even to 3 decimals.
     """
     step = 5 * 60
-    bounds = fused5.groupBy("site_id").agg(F.min("window_start_utc").alias("lo"), F.max("window_start_utc").alias("hi"))
-    grid = bounds.select("site_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 5 MINUTES"))).alias("window_start_utc"))
-    g = grid.join(fused5.select("site_id", "window_start_utc", "pm25_mean_ug_m3", "pm10_mean_ug_m3"),
-                  ["site_id", "window_start_utc"], "left")
+    own = F.col("window_start_utc")
+    following = F.lead(own).over(Window.partitionBy("site_id").orderBy(own))
+    # each window, and those missing between it and the next
+    until = F.coalesce(following - F.expr("INTERVAL 5 MINUTES"), own)
+    rows = fused5.select("site_id", own.alias("own"), "pm25_mean_ug_m3", "pm10_mean_ug_m3", until.alias("until"))
+    g = rows.withColumn("window_start_utc", F.explode(F.sequence("own", "until", F.expr("INTERVAL 5 MINUTES"))))
+    g = g.select("site_id", "window_start_utc", *(F.when(F.col("own") == own, F.col(v)).alias(v) for v in ("pm25_mean_ug_m3", "pm10_mean_ug_m3")))
     g = g.withColumn("i", (F.unix_seconds("window_start_utc") / step).cast("long"))
     before = Window.partitionBy("site_id").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("site_id").orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, -1)
-    out = g.select("site_id", "window_start_utc")
     cols = []
     for v, name in (("pm25_mean_ug_m3", "pm25"), ("pm10_mean_ug_m3", "pm10")):
         val = F.col(v)

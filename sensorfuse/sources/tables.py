@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,17 @@ def with_site_and_time(df: DataFrame, strict: bool = False, keep_text: bool = Fa
     return out.withColumn("timestamp_utc", parse_utc("timestamp_utc", strict=strict))
 
 
+def near_month(df: DataFrame, month: str) -> DataFrame:
+    """Raw rows whose time text may fall into a UTC month (YYYY-MM), as a filter that reaches the scan.
+
+    Offsets move a time by less than a day. Text that starts otherwise than with a digit stays.
+    """
+    first = datetime.date.fromisoformat(f"{month}-01")
+    start, end = first - datetime.timedelta(days=1), first + datetime.timedelta(days=33)
+    text = F.col("timestamp_utc")
+    return df.where(((text >= str(start)) & (text < str(end))) | (text < "0") | (text >= ":"))
+
+
 def typed_feed(df: DataFrame, values: tuple[str, ...], strict: bool = True) -> DataFrame:
     """The declared-schema view of a raw feed: folder site, parsed time, NaN values as null."""
     out = with_site_and_time(df, strict=strict)

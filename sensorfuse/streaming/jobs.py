@@ -100,16 +100,25 @@ def pm_alerts(readings: DataFrame, threshold: float, delay_minutes: int = 10) ->
     )
 
 
-def run_until_drained(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
+def run_until_drained(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", state_partitions: int | None = None) -> None:
     """Process everything available into a Parquet sink, then stop.
 
+    A new checkpoint keeps its state in ``state_partitions``, by default as many as shuffles have.
+    Each micro-batch visits all of them, so small streams run faster with few.
+
     ``df`` has one stateful operator. Late rows are judged by the watermark that the
     previous micro-batch left, not by the one before it, as Spark does for several.
     """
-    df.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    q = (df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(sink))
-    q.awaitTermination()
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions or before))
+    try:
+        q = (df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start(sink))
+        q.awaitTermination()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _batch_writer(fn, out_root: str):
