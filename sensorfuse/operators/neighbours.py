@@ -42,7 +42,7 @@ def estimate_missing_hours(hourly: DataFrame, sites: DataFrame, radius_km: float
     The means of up to ``most`` sites are weighted by the inverse square of their distance. Sites
     at the very same place count alone.
     """
-    means = hourly.select("site_id", "window_start_utc", "pm25_mean_ug_m3")
+    means = kept(hourly.select("site_id", "window_start_utc", "pm25_mean_ug_m3"), "hourly_means")
     near = nearby_sites(sites, radius_km)
     every = F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("window_start_utc")
     spans = means.groupBy("site_id").agg(F.min("window_start_utc").alias("first"), F.max("window_start_utc").alias("last"))
