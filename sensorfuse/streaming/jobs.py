@@ -2,15 +2,17 @@
 
 Windowed jobs use event-time watermarks and append mode: a window is emitted once,
 when the watermark (latest reading time seen minus the allowed delay) passes its end,
-and rows arriving for an already closed window are dropped. Jobs whose result must
-stay exact across retries (de-duplication, validation) use ``foreachBatch`` with
-writes keyed by batch id, so a replayed batch replaces its own output instead of
-adding to it. Every query keeps its progress in a checkpoint folder and resumes
-from it after a restart.
+and rows arriving for an already closed window are dropped. De-duplication, validation
+and log errors use ``foreachBatch`` with writes keyed by batch id, so a replayed batch
+replaces its own output instead of adding to it. Every query keeps its progress and its
+state in a checkpoint folder and resumes from it after a restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +102,30 @@ def pm_alerts(readings: DataFrame, threshold: float, delay_minutes: int = 10) ->
     )
 
 
+# A state store on the executors' disks, which uploads only what a micro-batch changed.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for queries started within the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_until_drained(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", state_partitions: int | None = None) -> None:
     """Process everything available into a Parquet sink, then stop.
 
@@ -109,16 +135,13 @@ def run_until_drained(df: DataFrame, sink: str, checkpoint: str, mode: str = "ap
     ``df`` has one stateful operator. Late rows are judged by the watermark that the
     previous micro-batch left, not by the one before it, as Spark does for several.
     """
-    conf = df.sparkSession.conf
-    conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    before = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions or before))
-    try:
+    values = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    if state_partitions:
+        values["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _settings(df.sparkSession, values):
         q = (df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(sink))
         q.awaitTermination()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _batch_writer(fn, out_root: str):
@@ -134,40 +157,35 @@ def _batch_writer(fn, out_root: str):
 
 
 def run_batches(df: DataFrame, fn, out_root: str, checkpoint: str, mode: str = "append") -> None:
-    q = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(_batch_writer(fn, out_root)).trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Process everything available, writing what ``fn`` makes of each micro-batch; state is kept on disk."""
+    with _settings(df.sparkSession, DISK_STATE):
+        q = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+             .foreachBatch(_batch_writer(fn, out_root)).trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 DEDUPE_COLUMNS = ["source_path", "line_no", "upload_id", "site_id", "event_id", "timestamp_utc", "pm25_ug_m3",
                   "pm10_ug_m3", "sensor_status"]
 
 
-def dedupe_batch(spark: SparkSession, seen_path: str):
-    """Per-batch de-duplication against every key emitted by earlier batches.
+def first_copies(readings: DataFrame) -> DataFrame:
+    """PM rows without those that repeat a site and event id seen before (update mode).
 
-    Within a batch the copy from the earliest landed upload wins (ties by upload id,
-    then line; an unknown landing time sorts last); rows whose
-    (site, event id) an earlier batch already emitted are dropped; rows without an
-    event id always pass. Keys are compared only with batches before this one, so a
-    replayed batch gives the same answer.
+    Within a micro-batch the copy from the earliest landed upload wins (ties by upload id,
+    then line; an unknown landing time sorts last). Rows without an event id always pass.
+    The state holds one row per site and event id for as long as the stream lives, so
+    retries are caught however late they are. A key is new if every copy of it carries the
+    time of this micro-batch, which Spark keeps in the checkpoint and uses again in a replay.
     """
-    def fn(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        rows = batch.where(F.col("feed") == "pm").withColumn("site_id", folder_site("source_path"))
-        keyed = rows.where(F.col("event_id").isNotNull())
-        first = keyed.groupBy("site_id", "event_id").agg(
-            F.min(F.struct(F.col("landed_at").isNull().alias("unknown"), "landed_at", "upload_id", "line_no", "source_path",
-                           *[F.col(c).alias("v_" + c) for c in DEDUPE_COLUMNS])).alias("k")
-        ).select(*[F.col("k.v_" + c).alias(c) for c in DEDUPE_COLUMNS])
-        try:
-            seen = spark.read.parquet(f"{seen_path}/keys").where(F.col("batch_id") < batch_id).select("site_id", "event_id")
-            first = first.join(seen, ["site_id", "event_id"], "left_anti")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-        emitted = first.unionByName(rows.where(F.col("event_id").isNull()).select(*DEDUPE_COLUMNS)).persist()
-        return {"emitted": emitted, "keys": emitted.where(F.col("event_id").isNotNull()).select("site_id", "event_id")}
-    return fn
+    now = F.current_timestamp()
+    rows = readings.where(F.col("feed") == "pm").withColumns({"site_id": folder_site("source_path"), "seen_at": now})
+    order = F.struct(F.col("landed_at").isNull(), F.col("landed_at"), F.col("upload_id"), F.col("line_no"), F.col("source_path"))
+    others = [c for c in DEDUPE_COLUMNS if c not in ("site_id", "event_id")]
+    keyed = rows.where(F.col("event_id").isNotNull()).groupBy("site_id", "event_id").agg(
+        F.min_by(F.struct(*others), order).alias("first"), F.min("seen_at").alias("oldest"), F.max("seen_at").alias("newest")
+    )
+    new = keyed.where((F.col("oldest") == now) & (F.col("newest") == now)).select("site_id", "event_id", "first.*")
+    return new.select(*DEDUPE_COLUMNS).unionByName(rows.where(F.col("event_id").isNull()).select(*DEDUPE_COLUMNS))
 
 
 def validate_batch(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
