@@ -84,10 +84,10 @@ def earliest_image(images: DataFrame, width: int) -> DataFrame:
     return picked.select(*KEY, "i.image_id", "i.relative_path", F.lit(True).alias("image_available"))
 
 
-def _number(df: DataFrame, prefix: str) -> DataFrame:
-    """record_id: prefix_YYYY-MM_NNNNNN, ranking windows by start within site and UTC month."""
+def _number(df: DataFrame, prefix: str, *versions: str) -> DataFrame:
+    """record_id: prefix_YYYY-MM_NNNNNN, ranking windows by start within site and UTC month (and version)."""
     month = utc_month("window_start_utc")
-    w = Window.partitionBy("site_id", "month").orderBy("window_start_utc")
+    w = Window.partitionBy(*versions, "site_id", "month").orderBy("window_start_utc")
     return (
         df.withColumn("month", month)
         .withColumn("record_id", F.format_string(prefix + "_%s_%06d", F.col("month"), F.row_number().over(w)))
@@ -154,15 +154,30 @@ def hourly_values(part: Callable[[str], Column]) -> dict[str, Column]:
     }
 
 
-def fused_hourly_from_parts(parts: DataFrame) -> DataFrame:
-    """The hourly fused table of the uploads whose parts are given."""
-    hours = parts.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in PART_COLUMNS)).where("pm_rows > 0")
+def fused_hourly_versions(parts: DataFrame, first: int) -> DataFrame:
+    """The hourly fused table as each upload from position ``first`` on leaves it, in the site-months it touches.
+
+    ``parts`` holds the parts of all uploads with their ``position`` in landing order and their ``month``.
+    An hour's values are running totals over the uploads, so the work grows with the rows returned.
+    """
+    touched = parts.where(F.col("position") >= first).select("position", "site_id", "month").distinct()
+    here = touched.select(F.col("site_id").alias("site"), F.col("month").alias("of"), F.col("position").alias("step"))
+    same_month = F.col("site_id").eqNullSafe(F.col("site")) & F.col("month").eqNullSafe(F.col("of"))
+    known = parts.join(here.select("site", "of").distinct(), same_month, "left_semi")
+    # an upload also carries forward the hours of its site-months that it does not add to
+    hours = known.groupBy(*KEY, "month").agg(F.min("position").alias("since"))
+    carried = hours.join(here, same_month & (F.col("since") <= F.col("step"))).select(F.col("step").alias("position"), *KEY)
+    each = known.select("position", *KEY, *PART_COLUMNS).unionByName(carried, allowMissingColumns=True)
+    each = each.groupBy("position", *KEY).agg(*(F.sum(c).alias(c) for c in PART_COLUMNS))
+    so_far = Window.partitionBy(*KEY).orderBy("position")
+    totals = each.select("position", *KEY, *(F.sum(c).over(so_far).alias(c) for c in PART_COLUMNS))
+    totals = totals.where((F.col("position") >= first) & (F.col("pm_rows") > 0))
     end = plus_minutes("window_start_utc", 60)
-    out = hours.select(
-        *KEY, end.alias("window_end_utc"), end.alias("anchor_timestamp_utc"), (F.col("image_ids") > 0).alias("image_available"),
-        *(value.alias(name) for name, value in hourly_values(F.col).items()),
+    out = totals.select(
+        "position", *KEY, end.alias("window_end_utc"), end.alias("anchor_timestamp_utc"),
+        (F.col("image_ids") > 0).alias("image_available"), *(value.alias(name) for name, value in hourly_values(F.col).items()),
     )
-    return _number(out, "fh").select(*HOURLY_COLUMNS)
+    return _number(out, "fh", "position").select("position", *HOURLY_COLUMNS)
 
 
 def fused_5min(pm: DataFrame, weather: DataFrame, images: DataFrame) -> DataFrame:
