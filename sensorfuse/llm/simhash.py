@@ -137,7 +137,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     home = _at_anchors(fingerprints, 0).withColumnRenamed("fp", "a")
     visiting = _at_anchors(fingerprints, max_distance).withColumnRenamed("fp", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    return home.join(visiting, "anchor").where(near).select("a", "b")
+    # Spark takes the copies for as small as the fingerprints that they are made of, and would broadcast them
+    return home.hint("merge").join(visiting, "anchor").where(near).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
