@@ -119,13 +119,16 @@ def weather_gap_fill_hourly(hourly: DataFrame, max_hours: int = 3) -> DataFrame:
     rows = grid.join(hourly.select("site_id", "window_start_utc", *values), ["site_id", "window_start_utc"], "left")
     hour = F.unix_seconds("window_start_utc") / 3600
     in_site = Window.partitionBy("site_id").orderBy("window_start_utc")
+    # read backwards, since Spark works out a frame that ends with the series anew for each row
+    backwards = Window.partitionBy("site_id").orderBy(F.desc("window_start_utc"))
+    known = {
+        name: F.when(F.col(value).isNotNull(), F.struct(hour.alias("hour"), F.col(value).alias("value")))
+        for value, name in values.items()
+    }
+    rows = rows.withColumns({f"{name}_before": F.last(k, ignorenulls=True).over(in_site) for name, k in known.items()})
+    rows = rows.withColumns({f"{name}_after": F.last(k, ignorenulls=True).over(backwards) for name, k in known.items()})
     columns = []
     for value, name in values.items():
-        known = F.when(F.col(value).isNotNull(), F.struct(hour.alias("hour"), F.col(value).alias("value")))
-        rows = rows.withColumns({
-            f"{name}_before": F.last(known, ignorenulls=True).over(in_site),
-            f"{name}_after": F.first(known, ignorenulls=True).over(in_site.rowsBetween(0, Window.unboundedFollowing)),
-        })
         before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
         span = after["hour"] - before["hour"]
         fits = F.coalesce(F.col(value).isNull() & (span - 1 <= max_hours), F.lit(False))

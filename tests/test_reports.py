@@ -39,6 +39,15 @@ def test_weather_gaps(spark):
     assert [r.temperature_filled for r in got] == [False, True, True] + [False] * 6
 
 
+def test_weather_gaps_take_one_pass_each_way(spark):
+    hourly = spark.range(9).selectExpr(
+        "'s' site_id", "timestamp_seconds(id * 7200) window_start_utc",
+        *(f"double(id) {c}" for c in ("temperature_mean_c", "humidity_mean_pct", "pressure_mean_hpa")),
+    )
+    plan = series.weather_gap_fill_hourly(hourly)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "unboundedfollowing" not in plan
+
+
 LINES = ['{"event_id": "é\\n", "pm25_ug_m3": NaN, "pm10_ug_m3": 3, "timestamp_utc": "2026-03-01T05:30:00+05:30", "new": {"a": [1]}}', "", "  ",
          '{"event_id": "b"}']
 BROKEN = ['{"a": 1', '{"a": 1}{"b": 2}', "{'a': 1}", "[1]", "x {}"]
