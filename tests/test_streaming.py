@@ -78,6 +78,21 @@ def test_every_column_of_the_fused_stream(spark, tmp_path, minutes):
     replayed.assert_same(got, replayed.fused(made_up_uploads(), minutes))
 
 
+@pytest.mark.parametrize("minutes", [5, 60])
+def test_many_uploads_in_a_micro_batch(spark, tmp_path, minutes):
+    prepare(spark)
+    out = f"{tmp_path}/out"
+
+    def run():
+        stream = read_readings_stream(spark, f"{tmp_path}/in/step=*", 4)
+        jobs.run_windows(stream, lambda rows: jobs.fuse_stream(rows, minutes), minutes, out, f"{tmp_path}/checkpoint")
+
+    resumed(spark, f"{tmp_path}/in", run)
+    got = [r.asDict() for r in spark.read.parquet(f"{out}/windows").drop("batch_id").collect()]
+    assert got
+    replayed.assert_same(got, replayed.fused(made_up_uploads(), minutes))
+
+
 def test_first_copies_survive_a_restart_and_late_retries(spark, tmp_path):
     prepare(spark)
     out = f"{tmp_path}/out"
