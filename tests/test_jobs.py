@@ -239,6 +239,22 @@ def test_incremental_refresh_is_exact_after_each_upload_and_a_stop(spark, sf0001
     assert spark_rows(landing.refresh_incremental(spark, feeds, up, root)) == spark_rows(whole)
 
 
+def test_one_refresh_of_many_uploads_keeps_the_table_after_each(spark, sf0001, monkeypatch):
+    feeds = catalog.raw_feeds(spark, sf0001)
+    up = read_table(spark, sf0001, "uploads")
+    root = work_dir(spark, "test_history")
+    writes, write = [], sinks.write_grain
+    monkeypatch.setattr(sinks, "write_grain", lambda *a, **k: writes.append(write(*a, **k)))
+    table = landing.refresh_incremental(spark, feeds, up, root)
+    assert len(writes) == 1
+    assert spark_rows(table) == spark_rows(catalog.fused_hourly(spark, sf0001))
+    order = [r.upload_id for r in landing.all_uploads(feeds, up).orderBy(F.col("landed_at").isNull(), "landed_at", "upload_id").collect()]
+    for count in (1, len(order) // 2, len(order)):
+        landed = [df.where(F.col("upload_id").isin(order[:count])) for df in feeds.values()]
+        typed = [typed_feed(df, v) for df, v in zip(landed, landing.FEED_VALUES.values(), strict=True)]
+        assert spark_rows(landing.table_after(spark, root, order[count - 1])) == spark_rows(fusion.fused_hourly(*typed)), count
+
+
 def test_change_log_ends_at_full_table(spark, sf0001):
     log = catalog.upload_change_log(spark, sf0001).toPandas()
     whole = catalog.fused_hourly(spark, sf0001).toPandas()
