@@ -114,3 +114,11 @@ def test_first_copies_survive_a_restart_and_late_retries(spark, tmp_path):
     order = ["line_no", "upload_id"]
     pd.testing.assert_frame_equal(got.sort_values(order, ignore_index=True), expected.sort_values(order, ignore_index=True),
                                   check_dtype=False)
+
+
+def test_state_is_split_as_asked(spark, tmp_path):
+    prepare(spark)
+    land(spark, made_up_uploads(2), f"{tmp_path}/in")
+    firsts = jobs.first_copies(read_readings_stream(spark, f"{tmp_path}/in/step=*"))
+    jobs.run_batches(firsts, lambda batch, _: {"emitted": batch}, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "update", state_partitions=3)
+    assert {name for name in os.listdir(f"{tmp_path}/checkpoint/state/0") if name.isdigit()} == {"0", "1", "2"}
