@@ -122,3 +122,10 @@ def test_state_is_split_as_asked(spark, tmp_path):
     firsts = jobs.first_copies(read_readings_stream(spark, f"{tmp_path}/in/step=*"))
     jobs.run_batches(firsts, lambda batch, _: {"emitted": batch}, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "update", state_partitions=3)
     assert {name for name in os.listdir(f"{tmp_path}/checkpoint/state/0") if name.isdigit()} == {"0", "1", "2"}
+
+
+def test_readings_keep_the_time_that_they_bring(spark):
+    """Readings that were parsed before are not parsed again."""
+    rows = [("pm", "site_a/raw/1.jsonl", None, START, 80.0)]
+    parsed = spark.createDataFrame(rows, "feed string, source_path string, timestamp_utc string, ts timestamp, pm25_ug_m3 double")
+    assert [(r.site_id, r.window_start_utc, r.pm_rows) for r in jobs.pm_alerts(parsed, 60.0).collect()] == [("site_a", START.replace(minute=0), 1)]
