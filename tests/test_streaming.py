@@ -9,6 +9,7 @@ import random
 import pandas as pd
 import pytest
 
+from sensorfuse.functions.timefn import window_start
 from sensorfuse.session import prepare
 from sensorfuse.streaming import jobs
 from sensorfuse.streaming.sources import READINGS, read_readings_stream
@@ -93,6 +94,35 @@ def test_many_uploads_in_a_micro_batch(spark, tmp_path, minutes):
     replayed.assert_same(got, replayed.fused(made_up_uploads(), minutes))
 
 
+@pytest.mark.parametrize("minutes", [5, 60])
+def test_windows_from_gathered_readings(spark, tmp_path, minutes):
+    """The windows stay the same, and open ones are kept as one row per upload, file and window."""
+    prepare(spark)
+    out = f"{tmp_path}/out"
+
+    def run():
+        stream = read_readings_stream(spark, f"{tmp_path}/in/step=*", 4)
+        jobs.run_windows(stream, lambda rows: jobs.fuse_stream(rows, minutes), minutes, out, f"{tmp_path}/checkpoint",
+                         measures=jobs.fused_measures(minutes))
+
+    resumed(spark, f"{tmp_path}/in", run)
+    got = [r.asDict() for r in spark.read.parquet(f"{out}/windows").drop("batch_id").collect()]
+    assert got
+    replayed.assert_same(got, replayed.fused(made_up_uploads(), minutes))
+    held = spark.read.parquet(f"{out}/open").withColumn("start", window_start("ts", minutes))
+    assert held.groupBy("batch_id", "feed", "upload_id", "landed_at", "source_path", "start").count().where("count > 1").isEmpty()
+
+
+def test_alerts_from_gathered_readings(spark):
+    """Gathering takes all readings of an hour together, and leaves out none of the values."""
+    rows = [("pm", 1, None, "site_a/raw/1.jsonl", START + datetime.timedelta(minutes=m), v)
+            for m, v in enumerate((80.0, None, float("nan"), 50.5))]
+    readings = spark.createDataFrame(rows, "feed string, upload_id long, landed_at timestamp, source_path string, ts timestamp, pm25_ug_m3 double")
+    gathered = jobs.gather_readings(readings, jobs.alert_measures(), 60)
+    assert gathered.count() == 1
+    assert jobs.pm_alerts(gathered, 60.0).collect() == jobs.pm_alerts(readings, 60.0).collect() == [("site_a", START.replace(minute=0), 65.25, 4)]
+
+
 def test_first_copies_survive_a_restart_and_late_retries(spark, tmp_path):
     prepare(spark)
     out = f"{tmp_path}/out"
