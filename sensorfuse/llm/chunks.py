Cut neighbouring texts together when looking for repeated passages, for op9_substring_dedup

Symptom: Removing repeated passages spent most of its CPU time in Python, on texts of a few KB each.
Evidence: Over 0.51 GB of documents Python took 587 of 791 CPU seconds a GB. Every text had its own small array operations and its own Arrow batch, three times over.
Fix: Short texts are joined, with a gap that no hash reaches across, and cut in blocks of 256 KB. Texts without repeats no longer travel back from Python.
Effect: at 0.6 GB of input CPU 1246 -> 527 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6944 -> 3621 s, shuffle 23.73 -> 23.73 GB, spill 12.98 -> 12.98 GB, read 19.11 -> 19.11 GB, longest task 87 -> 50 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 574 -> 262 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -20,10 +20,13 @@ and are not compared. Rows that share an id count as one document. Other columns
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Collection, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +42,26 @@ BASE = 0x9E3779B97F4A7C15
 
 GEAR = np.random.default_rng(42).integers(1 << 16, size=256, dtype=np.uint16)
 
+# Short texts are joined and cut together, about so many bytes at once. Between them stands a byte that
+# UTF-8 never uses, which adds nothing to the hash, often enough that no hash reaches the text before.
+BLOCK = 1 << 18
+NO_TEXT = 0xC1
+GAP = bytes([NO_TEXT]) * 15
+GEAR[NO_TEXT] = 0
+
+
+def blocks(texts: pa.Array) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+    """Neighbouring texts joined by ``GAP``: their first and last row, end exclusive, the joined text and where each starts."""
+    texts = texts.cast(pa.binary())
+    so_far = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    ends = [*(np.flatnonzero(np.diff(so_far // BLOCK)) + 1).tolist(), len(texts)]
+    for first, end in zip([0, *ends], ends, strict=False):
+        own = [text or b"" for text in texts[first:end].to_pylist()]
+        yield first, end, GAP.join(own), np.cumsum([0, *(len(text) + len(GAP) for text in own[:-1])])
+
 
 def cuts(text: bytes) -> np.ndarray:
-    """The ends of the chunks of UTF-8 text."""
+    """The ends of the chunks of UTF-8 text; of joined texts, also the ends of the gaps."""
     data = np.frombuffer(text, np.uint8)
     rolled = GEAR[data]
     for reach in (1, 2, 4, 8):
@@ -49,25 +69,27 @@ def cuts(text: bytes) -> np.ndarray:
     after_word = (data == 32) | ((data >= 9) & (data <= 13))
     # scripts of characters with three or more bytes do not part words by blanks
     after_word[2:] |= (data[:-2] >= 0xE0) & (data[2:] >= 0x80)
-    places = np.flatnonzero(after_word)
-    low = rolled[places] < (1 << 16) // CHUNK_WORDS
+    gap = data == NO_TEXT
+    edge = np.ones(len(data), bool)
+    edge[:-1] = gap[1:] != gap[:-1]
+    places = np.flatnonzero(after_word | edge)
+    low = edge[places] | (rolled[places] < (1 << 16) // CHUNK_WORDS)
     order = np.arange(len(places))
     since_cut = order - np.maximum.accumulate(np.where(low, order, -1))
-    ends = places[since_cut % MAX_CHUNK_WORDS == 0] + 1
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
+    return places[since_cut % MAX_CHUNK_WORDS == 0] + 1
 
 
-def chunks(text: bytes) -> tuple[list[int], np.ndarray]:
+def chunks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The ends and the 64-bit digests of the chunks of a text."""
     from xxhash import xxh64_intdigest
 
-    ends = cuts(text).tolist()
-    digests = [xxh64_intdigest(text[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+    ends = cuts(text)
+    digests = [xxh64_intdigest(text[a:b]) for a, b in pairwise([0, *ends.tolist()])]
     return ends, np.array(digests, np.uint64).view(np.int64)
 
 
 def passages(text: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts, ends and digests of the passages of a text.
+    """The starts, ends and digests of the passages of a text, or of texts joined by ``GAP``.
 
     Each is the shortest run of chunks with ``min_words`` words from its start on, or up to
     its end. Together those that lie in a copied run of chunks cover all of it. A digest is a
@@ -75,16 +97,21 @@ def passages(text: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.nd
     the length of the passage.
     """
     ends, digests = chunks(text)
-    bounds = np.array([0, *ends])
+    bounds = np.append(0, ends)
     data = np.frombuffer(text, np.uint8)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    words = np.searchsorted(np.flatnonzero(blank[1:] & ~blank[:-1]) + 2, bounds, side="right")
-    words[-1] += not text[-1:].isspace()
+    gap = data == NO_TEXT
+    blank = (data == 32) | ((data >= 9) & (data <= 13)) | gap
+    after_word = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    # a word counts from behind its blank on, and the last of a text from the text's end on
+    words = np.searchsorted(after_word + ~gap[after_word], bounds, side="right")
+    words[-1] += not blank[-1:].all()
+    of = np.cumsum(np.append(False, gap[bounds[1:] - 1]))
     last = np.searchsorted(words, words + min_words)
     first = np.searchsorted(words, words - min_words, side="right") - 1
     starting = np.flatnonzero(last < len(bounds))
+    starting = starting[of[last[starting]] == of[starting]]
     ending = np.flatnonzero(first >= 0)
-    ending = ending[last[first[ending]] != ending]
+    ending = ending[(of[first[ending]] == of[ending]) & (last[first[ending]] != ending)]
     a, b = np.append(starting, first[ending]), np.append(last[starting], ending)
     powers, inverses = (
         np.cumprod(np.append(np.uint64(1), np.full(len(ends), x, np.uint64))) for x in (BASE, pow(BASE, -1, 1 << 64))
@@ -93,27 +120,45 @@ def passages(text: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.nd
     return bounds[a], bounds[b], ((sums[b] - sums[a]) * inverses[a]).view(np.int64)
 
 
+def seen_before(of: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Whether an earlier place of the same text has the same digest; ``of`` numbers the texts."""
+    order = np.lexsort((digests, of))  # equal ones stay in order
+    same = (np.diff(of[order]) == 0) & (digests[order][1:] == digests[order][:-1])
+    seen = np.zeros(len(digests), bool)
+    seen[order[1:][same]] = True
+    return seen
+
+
 def passage_digests(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``digest`` and ``doc_id`` of every passage; once for each document that holds it in one row."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                digests = np.unique(passages(text, min_words)[2])
-                yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(np.full(len(digests), doc_id))], names=["digest", "doc_id"])
+            doc_ids = batch.column(0).to_numpy()
+            for row, _, text, starts in blocks(batch.column(1)):
+                places, _, digests = passages(text, min_words)
+                of = np.searchsorted(starts, places, side="right") - 1
+                new = ~seen_before(of, digests)
+                yield pa.RecordBatch.from_arrays([pa.array(digests[new]), pa.array(doc_ids[row + of[new]])], names=["digest", "doc_id"])
 
     known = docs.where("doc_id is not null and text != ''").selectExpr("cast(doc_id as long) doc_id", "text")
     return known.mapInArrow(cut, "digest long, doc_id long")
 
 
-def repeated_spans(text: bytes, held_before: Collection[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Byte ranges of a text that passages held before, here or elsewhere, cover."""
-    starts, ends, digests = passages(text, min_words)
-    repeated = np.ones(len(digests), bool)
-    repeated[np.unique(digests, return_index=True)[1]] = False
-    repeated |= np.isin(digests, np.fromiter(held_before, np.int64, len(held_before)))
+def repeated_spans(
+    text: bytes, held_before: Collection[int], min_words: int = MIN_WORDS, starts: Collection[int] = (0,), holders: Collection[int] | int = 0
+) -> list[tuple[int, int]]:
+    """Byte ranges of a text that passages held before, here or elsewhere, cover.
+
+    For joined texts, ``starts`` has their places and ``holders`` the number of the text that
+    each digest of ``held_before`` counts for.
+    """
+    begins, ends, digests = passages(text, min_words)
+    held = np.fromiter(held_before, np.int64, len(held_before))
+    of = np.append(np.broadcast_to(holders, len(held)), np.searchsorted(starts, begins, side="right") - 1)
+    repeated = seen_before(of, np.append(held, digests))[len(held) :]
     spans: list[tuple[int, int]] = []
-    for start, end in sorted(zip(starts[repeated].tolist(), ends[repeated].tolist(), strict=True)):
+    for start, end in sorted(zip(begins[repeated].tolist(), ends[repeated].tolist(), strict=True)):
         if spans and spans[-1][1] >= start:
             start, end = spans[-1][0], max(end, spans.pop()[1])
         spans.append((start, end))
@@ -126,23 +171,31 @@ _CLEANED_ARROW = pa.struct([
 ])
 
 
+def _without(text: bytes, spans: list[tuple[int, int]]) -> dict:
+    """A text without some byte ranges, and those in characters."""
+    kept, removed, at, chars = [], [], 0, 0
+    for start, end in spans:
+        kept.append(text[at:start].decode())
+        first = chars + len(kept[-1])
+        chars = first + len(text[start:end].decode())
+        removed.append({"start": first, "end": chars})
+        at = end
+    return {"text": "".join([*kept, text[at:].decode()]), "removed": removed}
+
+
 def _without_repeats(min_words: int):
+    """The text is null where nothing was removed."""
+
     @F.arrow_udf(CLEANED)
     def clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, held in batches:
-            rows = []
-            for text, before in zip(texts.cast(pa.binary()).to_pylist(), held.to_pylist(), strict=True):
-                if text is None:
-                    rows.append({"text": None, "removed": []})
-                    continue
-                kept, removed, at, chars = [], [], 0, 0
-                for start, end in repeated_spans(text, before or (), min_words):
-                    kept.append(text[at:start].decode())
-                    first = chars + len(kept[-1])
-                    chars = first + len(text[start:end].decode())
-                    removed.append({"start": first, "end": chars})
-                    at = end
-                rows.append({"text": "".join([*kept, text[at:].decode()]), "removed": removed})
+            rows = [{"text": None, "removed": []}] * len(texts)
+            for row, end, text, starts in blocks(texts):
+                before = held[row:end]
+                spans = repeated_spans(text, before.flatten().to_numpy(), min_words, starts, pc.list_parent_indices(before).to_numpy())
+                for i, own in groupby(spans, lambda span: bisect_right(starts, span[0]) - 1):
+                    stop = starts[i + 1] - len(GAP) if i + 1 < len(starts) else len(text)
+                    rows[row + i] = _without(text[starts[i] : stop], [(a - starts[i], b - starts[i]) for a, b in own])
             yield pa.array(rows, _CLEANED_ARROW)
 
     return clean
@@ -162,7 +215,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row")).join(before, F.col("row.doc_id") == F.col("holder"), "left")
     text = F.when(F.col("row.doc_id").isNotNull(), F.col("row.text"))
     cleaned = rows.select("row", _without_repeats(min_words)(text, F.col("digests")).alias("cleaned"))
-    kept = F.when(F.col("row.doc_id").isNull(), F.col("row.text")).otherwise(F.col("cleaned.text")).alias("text")
+    kept = F.coalesce("cleaned.text", "row.text").alias("text")
     return cleaned.select(
         *(kept if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed"), F.col("cleaned.removed").alias("removed")
     )
