Find outages from the first and last reading of each slot of time, for explain_site_outages

Symptom: explain_site_outages shuffled over three times as much as it read.
Evidence: Over 4.1 million readings (0.05 GB) 162 MB were written to shuffles and 314 MB read. Every distinct reading time was shuffled, though an outage only needs the readings around it.
Fix: Readings are first reduced to the first and last time per site and slot as wide as the gap. Times within a slot are too close for an outage, so the outages found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 366 s, shuffle 1.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.12 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 69 MB; at 6 GB of input CPU 5778 -> 827 s, shuffle 10.02 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 0.74 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 671 -> 109 MB; with hot keys, at 1 GB of input CPU 1150 -> 326 s, shuffle 1.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.12 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 69 MB.

@@ -2,7 +2,7 @@
 
 Ordered passes are partitioned on keys whose size is bounded by time rather than by
 data volume: a single device's stream (one reading every few seconds), a site's
-distinct reading times within one day, or a site's five-minute grid. A site that
+slots of reading times within one day, or a site's five-minute grid. A site that
 holds a large share of all rows is therefore still split into many small tasks.
 """
 
@@ -59,13 +59,18 @@ def device_sessions(pm: DataFrame, gap_sec: int = 300) -> DataFrame:
 def site_outages(pm: DataFrame, gap_sec: int = 900) -> DataFrame:
     """Periods longer than ``gap_sec`` between consecutive distinct reading times of a site.
 
-    Gaps inside a UTC day come from an ordered pass per (site, day); gaps that cross
-    midnight come from each day's first and last time, a table of one row per site-day.
+    Times in one slot as wide as the gap lie closer together than that, so the first and last
+    time of each slot are enough, and only those are shuffled. Gaps inside a UTC day come from an
+    ordered pass per (site, day); gaps that cross midnight come from each day's first and last
+    time, a table of one row per site-day.
     """
-    times = _timed(pm).select("site_id", "ts").distinct().withColumn("day", F.to_date("ts"))
-    w = Window.partitionBy("site_id", "day").orderBy("ts")
-    inner = times.select("site_id", F.lag("ts").over(w).alias("last_before"), F.col("ts").alias("first_after"))
-    days = times.groupBy("site_id", "day").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    at = F.unix_micros("ts")
+    slot = F.timestamp_micros(at - F.pmod(at, F.lit(max(gap_sec * US, 1))))
+    slots = _timed(pm).groupBy("site_id", slot.alias("slot")).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    slots = slots.withColumn("day", F.to_date("slot"))
+    w = Window.partitionBy("site_id", "day").orderBy("slot")
+    inner = slots.select("site_id", F.lag("hi").over(w).alias("last_before"), F.col("lo").alias("first_after"))
+    days = slots.groupBy("site_id", "day").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     dw = Window.partitionBy("site_id").orderBy("day")
     cross = days.select("site_id", F.lag("hi").over(dw).alias("last_before"), F.col("lo").alias("first_after"))
     gaps = inner.unionByName(cross).where(F.col("last_before").isNotNull())

@@ -7,12 +7,13 @@ import itertools
 import math
 import random
 from collections import defaultdict
+from itertools import pairwise
 from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorfuse.operators import analytics, changes, forecast, images, neighbours, outages, templates
+from sensorfuse.operators import analytics, changes, forecast, images, neighbours, outages, series, templates
 from sensorfuse.session import prepare
 from sensorfuse.sources import feed_files, schemas
 from tests.fixtures import image_rows, pm_rows, weather_rows
@@ -154,6 +155,20 @@ def test_smog_episodes(spark):
     assert len(want) > 3 and {tuple(r) for r in found.collect()} == want
 
 
+@pytest.mark.parametrize("gap", [0, 1, 7, 900])
+def test_outages_against_sorted_times(spark, gap):
+    prepare(spark)
+    draw = random.Random(gap)
+    times = {site: sorted(START + dt.timedelta(seconds=draw.choice([0, 1, gap]) * 3 * i + gap * draw.randrange(40), microseconds=draw.choice([0, 1])) for i in range(120)) for site in ("a", "b")}
+    times["a"] += times["a"][:9]  # sent twice
+    rows = [pm_rows(spark, [(None, t and t.isoformat(), None, None, None) for t in [*own, None]], path="pm", site=site) for site, own in times.items()]
+    found = series.site_outages(rows[0].union(rows[1]), gap)
+    want = [(site, a, b, int((b - a).total_seconds())) for site, own in times.items() for a, b in pairwise(sorted(set(own))) if b - a > dt.timedelta(seconds=gap)]
+    assert want and sorted(map(tuple, found.collect())) == sorted(want)
+    # readings are gathered once for the gaps within days and those between them
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_outages_explained(spark):
     prepare(spark)
     draw, minute = random.Random(6), dt.timedelta(minutes=1)
