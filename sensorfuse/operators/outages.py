Work out the outages once before explaining them, for explain_site_outages

Symptom: Readings were scanned again for each use that explain_site_outages makes of its outages.
Evidence: Over 4.1 million readings (0.05 GB) it read 8.4 million rows, shuffled 5 MB written and 10 MB read, and took 475 CPU seconds a GB.
Fix: The outages, a small table, are written to the shared folder first and read back for each use. Spark then also knows their real size when it plans the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 366 s, shuffle 1.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.12 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 69 MB; at 6 GB of input CPU 5778 -> 827 s, shuffle 10.02 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 0.74 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 671 -> 109 MB; with hot keys, at 1 GB of input CPU 1150 -> 326 s, shuffle 1.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.12 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 69 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfuse.functions.timefn import plus_minutes
+from sensorfuse.session import kept
 
 
 def _days(start: Column, end: Column) -> Column:
@@ -39,6 +40,7 @@ def _silent_sites(outages: DataFrame, minutes: int) -> DataFrame:
 
 def explain_site_outages(outages: DataFrame, parsed_logs: DataFrame, minutes: int = 30) -> DataFrame:
     """Each outage with its site's errors and restarts around it, and the other sites that fell silent with it."""
+    outages = kept(outages, "outages")  # few rows, used several times below
     around = outages.select("site_id", "last_before", plus_minutes("last_before", -minutes).alias("start"), plus_minutes("first_after", minutes).alias("end"))
     restart = F.lower("message").endswith("service started")
     telling = parsed_logs.select("site_id", "time_utc", "log_path", "line_no", "message", (F.col("level") == "ERROR").alias("error"), restart.alias("restart"))

@@ -184,7 +184,10 @@ def test_outages_explained(spark):
                   errors[-1][3] if errors else None, len(together)))
     given = spark.createDataFrame([(s, t, t + n * minute, n * 60) for (s, t), n in gaps.items()], "site_id string, last_before timestamp, first_after timestamp, gap_sec long")
     parsed = spark.createDataFrame(logs, "site_id string, time_utc timestamp, log_path string, line_no long, message string, level string")
-    assert {tuple(r) for r in outages.explain_site_outages(given, parsed).collect()} == want
+    found = outages.explain_site_outages(given, parsed)
+    assert {tuple(r) for r in found.collect()} == want
+    # outages are worked out once, and not again for each use
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
 
 
 def test_image_labels(spark):
