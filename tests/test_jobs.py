@@ -6,7 +6,9 @@ the smallest tables, independently of the Spark plan under test.
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 import re
 from datetime import datetime
 
@@ -184,6 +186,20 @@ def test_fuse_all_round_trips_both_formats(spark, sf0001):
         assert counts[counts.grain == grain].rows_written.sum() == len(want)
 
 
+def test_fuse_all_writes_each_site_month_as_one_sorted_file(spark, sf0001, monkeypatch):
+    monkeypatch.delattr(refresh, "kept")  # without a copy of the fused tables in between
+    out = work_dir(spark, "test_files")
+    months = refresh.fuse_all(spark, *catalog.feeds(spark, sf0001), out).collect()
+    for grain in ("5min", "hourly"):
+        for fmt in ("parquet", "csv"):
+            files = glob.glob(f"{sinks.grain_path(out, grain, fmt)}/site_id=*/month=*/part-*")
+            assert len(files) == len({os.path.dirname(f) for f in files}) == sum(r.grain == grain for r in months)
+            for file in files[:3]:
+                read = spark.read.parquet(file) if fmt == "parquet" else spark.read.csv(file, header=True)
+                starts = [r.window_start_utc for r in read.select("window_start_utc").collect()]
+                assert starts and starts == sorted(starts)
+
+
 def test_refreshes_replace_only_their_partitions(spark, sf0001):
     pm, wx, im = catalog.feeds(spark, sf0001)
     out = work_dir(spark, "test_refresh")
